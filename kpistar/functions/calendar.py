@@ -50,7 +50,7 @@ def month_of_index(i: Column) -> Column:
 
 def date_of_key(date_key: Column) -> Column:
     """The date a YYYYMMDD key names, NULL for impossible keys such as 20230230."""
-    return F.try_to_date(F.lpad(date_key.cast("string"), 8, "0"), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.lpad(date_key.cast("string"), 8, "0"), "yyyyMMdd")
 
 
 def date_key_of(d: Column) -> Column:

@@ -11,9 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
-
-from kpistar.operators import bridge, fx, opex, revenue
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from kpistar.functions.money import money
+from kpistar.operators import (adjustments, bridge, context, fx, measures, opex, quality, revenue,
+                               upsert)
+from kpistar.plans import checks, datasets, reporting
+from kpistar.session import output_dir
 from kpistar.sources.star import Star, load_star, table_row_counts
 
 REPORT_MONTH = dt.date(2024, 6, 1)
@@ -82,3 +87,293 @@ def period_bridge_yoy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def five_way_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bridge.five_way_bridge(star_of(spark, sf_dir), "mom")
+
+
+# -- Adjusted facts and the views recomputed on them ------------------------------
+
+def restate_late_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = star_of(spark, sf_dir)
+    out = output_dir(spark, "restated_revenue")
+    adjustments.restate_late_returns(s.fact_revenue, s.late_returns).write.mode(
+        "overwrite").parquet(out)
+    adjustments.unmatched_late_returns(s.fact_revenue, s.late_returns).write.mode(
+        "overwrite").parquet(output_dir(spark, "unmatched_late_returns"))
+    return spark.read.parquet(out)
+
+
+def revenue_by_division_restated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = star_of(spark, sf_dir)
+    restated = s.replace(fact_revenue=adjustments.restate_late_returns(s.fact_revenue,
+                                                                       s.late_returns))
+    return revenue.revenue_by_division(restated).select(
+        "division", "region", "product_line", "therapeutic_class", "month", "returns",
+        "net_revenue", "gross_margin_pct", "net_revenue_py", "net_revenue_r12m",
+        "net_revenue_ytd", "division_revenue_rank")
+
+
+def apply_budget_reforecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = star_of(spark, sf_dir)
+    out = output_dir(spark, "reforecast_opex")
+    adjustments.apply_budget_reforecast(s.fact_opex, s.budget_reforecast).write.mode(
+        "overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def opex_variance_with_reforecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = star_of(spark, sf_dir)
+    adjusted = s.replace(fact_opex=adjustments.apply_budget_reforecast(s.fact_opex,
+                                                                       s.budget_reforecast))
+    return opex.opex_variance(adjusted).select(
+        "cost_center", "department", "function_area", "expense_category", "month",
+        "actual_opex", "budget_opex", "opex_variance", "opex_variance_pct", "budget_opex_ytd")
+
+
+def upsert_revenue_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = star_of(spark, sf_dir)
+    return upsert.upsert_revenue_lines(spark, s.fact_revenue, output_dir(spark, "current_revenue"))
+
+
+# -- Measures ----------------------------------------------------------------------------
+
+def revenue_kpis_by_division_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    e = measures.evaluate_measures(star_of(spark, sf_dir), [
+        "m_net_revenue", "m_net_revenue_py", "m_revenue_yoy_pct", "m_gross_profit",
+        "m_gross_margin_pct", "m_gross_margin_yoy_pp", "m_revenue_trend_status"],
+        ["division", "month"])
+    return e.toDF("division", "month", "net_revenue", "net_revenue_py", "yoy_pct",
+                  "gross_profit", "gross_margin_pct", "gross_margin_yoy_pp",
+                  "revenue_trend_status")
+
+
+def revenue_time_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    e = measures.evaluate_measures(star_of(spark, sf_dir), [
+        "m_net_revenue", "m_net_revenue_ytd", "m_net_revenue_qtd", "m_net_revenue_r12m"],
+        ["division", "month"], complete_months=True)
+    return e.toDF("division", "month", "net_revenue", "net_revenue_ytd", "net_revenue_qtd",
+                  "net_revenue_r12m")
+
+
+def opex_kpis_by_cost_center_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    e = measures.evaluate_measures(star_of(spark, sf_dir), [
+        "m_opex_actual", "m_opex_budget", "m_opex_variance", "m_opex_variance_pct",
+        "m_opex_actual_ytd", "m_opex_variance_status"], ["cost_center", "month"])
+    return e.toDF("cost_center", "month", "opex_actual", "opex_budget", "opex_variance",
+                  "opex_variance_pct", "opex_actual_ytd", "opex_variance_status")
+
+
+def bridge_effect_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    e = measures.evaluate_measures(star_of(spark, sf_dir), [
+        "m_rate_effect", "m_volume_effect", "m_mix_effect", "m_returns_effect", "m_fx_impact",
+        "m_constant_currency_revenue"], ["division", "month"])
+    return e.toDF("division", "month", "rate_effect", "volume_effect", "mix_effect",
+                  "returns_effect", "fx_impact", "constant_currency_revenue")
+
+
+def evaluate_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A sample evaluation: revenue, margin and OPEX measures per region and
+    fiscal quarter month range of FY2024, under a channel slicer."""
+    ctx = context.FilterContext(month_from=dt.date(2023, 7, 1), month_to=REPORT_MONTH)
+    return measures.evaluate_measures(star_of(spark, sf_dir), [
+        "m_net_revenue", "m_gross_margin_pct", "m_revenue_yoy_pct", "m_net_revenue_ytd",
+        "m_net_revenue_r12m"], ["region", "product_line"], ctx)
+
+
+# -- Filter context ----------------------------------------------------------------------
+
+SECURED_ROLE = "Division Head"
+SECURED_USER = "Oncology North America"
+
+
+def secured_revenue_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = star_of(spark, sf_dir)
+    base = revenue.revenue_by_division(s).drop("division_revenue_rank")
+    visible = context.row_level_security(base, s, SECURED_ROLE, SECURED_USER)
+    w = Window.partitionBy("month").orderBy(F.col("net_revenue").desc_nulls_first())
+    return visible.select(
+        "division", "region", "product_line", "therapeutic_class", "month", "net_revenue",
+        "gross_margin_pct", "net_revenue_py", "net_revenue_ytd",
+        F.rank().over(w).cast("int").alias("division_revenue_rank"))
+
+
+SLICE = context.FilterContext(
+    divisions=["Oncology North America", "Cardiology EMEA", "Immunology EMEA"],
+    channels=["Hospital", "Distributor"],
+    departments=None, categories=["Salaries", "IT", "Travel", "travel "],
+    month_from=dt.date(2023, 1, 1), month_to=REPORT_MONTH)
+
+
+def sliced_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = context.slice_by_channel(star_of(spark, sf_dir), SLICE.channels)
+    cells = bridge.revenue_cells(s, ["division", "product_line", "month"],
+                                 {"net_revenue": "net_amount", "units": "quantity"})
+    cells = context.month_range(context.slice_dimensions(cells, SLICE), SLICE)
+    return cells.select("division", "product_line", "month", money("net_revenue").alias("net_revenue"),
+                        F.col("units").cast("bigint").alias("units"))
+
+
+def sliced_opex(spark: SparkSession, sf_dir: str) -> DataFrame:
+    rows = context.month_range(context.slice_dimensions(opex.opex_monthly(star_of(spark, sf_dir)),
+                                                        SLICE), SLICE)
+    agg = rows.groupBy("cost_center", "month").agg(money(F.sum("actual_opex")).alias("actual"),
+                                                   money(F.sum("budget_opex")).alias("budget"))
+    return opex.with_measure_variance(agg, "actual", "budget")
+
+
+# -- Checks ----------------------------------------------------------------------------------
+
+def check_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_row_counts(star_of(spark, sf_dir), AS_OF)
+
+
+def check_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_orphans(star_of(spark, sf_dir))
+
+
+def check_required_nulls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_required_nulls(star_of(spark, sf_dir))
+
+
+def check_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_reconciliation(star_of(spark, sf_dir), AS_OF)
+
+
+def check_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_duplicates(star_of(spark, sf_dir).fact_revenue)
+
+
+def check_budget_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_budget_completeness(star_of(spark, sf_dir), AS_OF)
+
+
+def check_budget_completeness_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_budget_completeness_strict(star_of(spark, sf_dir), AS_OF)
+
+
+def check_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_freshness(star_of(spark, sf_dir), AS_OF)
+
+
+def check_empty_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_empty_load(star_of(spark, sf_dir).fact_revenue, AS_OF)
+
+
+def check_null_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_null_rates(star_of(spark, sf_dir))
+
+
+def check_gl_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_gl_reconciliation(star_of(spark, sf_dir))
+
+
+def check_opex_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_opex_duplicates(star_of(spark, sf_dir).fact_opex)
+
+
+ROW_COUNT_BOUNDS = [("fact_revenue", 1000, None), ("fact_opex", 100, 5000),
+                    ("dim_division", 24, 24), ("dim_currency", 5, 10), ("dim_product", 1, 200),
+                    ("fact_fx_rates", 1, None)]
+
+
+def check_row_count_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.check_row_count_range(star_of(spark, sf_dir), ROW_COUNT_BOUNDS)
+
+
+def run_validation_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return checks.run_validation_checks(star_of(spark, sf_dir), AS_OF,
+                                        output_dir(spark, "check_log"))
+
+
+def validation_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return checks.validation_suite(star_of(spark, sf_dir), AS_OF,
+                                   output_dir(spark, "post_refresh_check_log"))
+
+
+RUN_ID = 20240701
+
+
+def refresh_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reporting.refresh_audit(star_of(spark, sf_dir), RUN_ID, AS_OF - dt.timedelta(minutes=30),
+                                   AS_OF, output_dir(spark, "refresh_log"))
+
+
+def nightly_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reporting.nightly_refresh(star_of(spark, sf_dir), RUN_ID, AS_OF,
+                                     AS_OF - dt.timedelta(minutes=30), AS_OF,
+                                     output_dir(spark, "nightly"))
+
+
+def materialize_reporting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reporting.materialize_reporting(star_of(spark, sf_dir), output_dir(spark, "reporting"),
+                                           str(RUN_ID))
+
+
+def kpi_snapshot_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reporting.export_kpi_snapshot(star_of(spark, sf_dir), AS_OF,
+                                         output_dir(spark, "snapshots"))
+
+
+# -- Dashboard datasets ----------------------------------------------------------------------
+
+def _base(spark: SparkSession, sf_dir: str) -> datasets.ReportBase:
+    return datasets.ReportBase.of(star_of(spark, sf_dir))
+
+
+def _monthly_dataset(name: str):
+    def job(spark: SparkSession, sf_dir: str) -> DataFrame:
+        return getattr(datasets, name)(_base(spark, sf_dir), REPORT_MONTH)
+    job.__name__ = name
+    job.__doc__ = f"The {name.replace('_', ' ')} dataset for the report month."
+    return job
+
+
+executive_cards = _monthly_dataset("executive_cards")
+revenue_ytd_vs_plan = _monthly_dataset("revenue_ytd_vs_plan")
+revenue_trend_13m = _monthly_dataset("revenue_trend_13m")
+division_ranking = _monthly_dataset("division_ranking")
+top_cost_centers_by_pct = _monthly_dataset("top_cost_centers_by_pct")
+product_line_trend = _monthly_dataset("product_line_trend")
+division_quarter_matrix = _monthly_dataset("division_quarter_matrix")
+segment_revenue = _monthly_dataset("segment_revenue")
+top_customers = _monthly_dataset("top_customers")
+margin_summary = _monthly_dataset("margin_summary")
+margin_trend_top5 = _monthly_dataset("margin_trend_top5")
+margin_waterfall = _monthly_dataset("margin_waterfall")
+division_scatter = _monthly_dataset("division_scatter")
+opex_by_department = _monthly_dataset("opex_by_department")
+opex_heatmap = _monthly_dataset("opex_heatmap")
+top_opex_overruns = _monthly_dataset("top_opex_overruns")
+top_cost_centers_by_abs = _monthly_dataset("top_cost_centers_by_abs")
+revenue_waterfall = _monthly_dataset("revenue_waterfall")
+bridge_by_division = _monthly_dataset("bridge_by_division")
+
+
+def opex_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return datasets.opex_trend(_base(spark, sf_dir))
+
+
+DRILL_DIVISION = "Oncology North America"
+
+
+def drill_through(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return datasets.drill_through(_base(spark, sf_dir), division=DRILL_DIVISION)
+
+
+def quality_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.quality_cards(star_of(spark, sf_dir), AS_OF)
+
+
+def null_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.null_rates(star_of(spark, sf_dir))
+
+
+def daily_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.daily_row_counts(star_of(spark, sf_dir), AS_OF.date())
+
+
+def orphan_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.orphan_counts(star_of(spark, sf_dir))
+
+
+def refresh_dashboard_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return datasets.refresh_dashboard_datasets(star_of(spark, sf_dir), REPORT_MONTH, AS_OF,
+                                               output_dir(spark, "dashboard"))
