@@ -61,8 +61,10 @@ def read_extract(spark: SparkSession, path: str, table: str,
     n = len(fields)
     line = F.col(CORRUPT)
     n_fields = F.size(F.split(line, ",", -1))
+    parsed = F.size(F.array_compact(F.array(*[F.col(f).cast("string") for f in fields])))
     reason = F.when(n_fields != n, F.format_string(f"expected {n} fields, found %d", n_fields)) \
-        .otherwise(F.lit("a value does not parse as its declared type"))
+        .otherwise(F.format_string(
+            f"a value does not parse as its declared type (%d of {n} fields read)", parsed))
     quarantine = raw.where(line.isNotNull()).select(line.alias("raw_line"), reason.alias("reason"))
     return rows, quarantine
 
