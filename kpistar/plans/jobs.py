@@ -10,6 +10,7 @@ folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def star_of(spark: SparkSession, sf_dir: str) -> Star:
     return load_star(spark, sf_dir)
 
 
+def source_key(sf_dir: str) -> str:
+    """A folder name for outputs that accumulate state per input star."""
+    name = "".join(ch if ch.isalnum() else "_" for ch in sf_dir.rstrip("/").split("/")[-1])
+    return f"{name}-{hashlib.sha1(sf_dir.encode()).hexdigest()[:8]}"
+
+
 def load_star_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table_row_counts(star_of(spark, sf_dir))
 
@@ -130,7 +137,8 @@ def opex_variance_with_reforecast(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def upsert_revenue_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = star_of(spark, sf_dir)
-    return upsert.upsert_revenue_lines(spark, s.fact_revenue, output_dir(spark, "current_revenue"))
+    return upsert.upsert_revenue_lines(spark, s.fact_revenue,
+                                       output_dir(spark, "current_revenue", source_key(sf_dir)))
 
 
 # -- Measures ----------------------------------------------------------------------------
