@@ -144,6 +144,8 @@ def date_key_months(spark: SparkSession, start: _dt.date = CALENDAR_START,
     that drops impossible or out-of-range invoice dates and assigns fiscal
     periods in one broadcast hash join on the scan side.
     """
-    cal = fiscal_calendar(spark, start, end, fy_end_month)
-    return cal.select("date_key", F.trunc("calendar_date", "month").alias("month"),
-                      "fiscal_year", "fiscal_quarter")
+    d = F.col("d")
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d"))
+    return days.select(date_key_of(d).alias("date_key"), F.trunc(d, "month").alias("month"),
+                       fiscal_year(d, fy_end_month).alias("fiscal_year"),
+                       fiscal_quarter(d, fy_end_month).alias("fiscal_quarter"))

@@ -43,7 +43,8 @@ def restate_late_returns(fact: DataFrame, returns: DataFrame) -> DataFrame:
 
 def unmatched_late_returns(fact: DataFrame, returns: DataFrame) -> DataFrame:
     """Late return memos whose transaction id matches no invoice line."""
-    return returns.join(fact.select("transaction_id"), "transaction_id", "left_anti")
+    return returns.join(fact.select("transaction_id"), "transaction_id", "left_anti").select(
+        *returns.columns)
 
 
 def current_reforecast(reforecast: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ COMPARE_MONTHS = {"mom": 1, "yoy": 12}
 
 
 def revenue_cells(star: Star, grain: list[str], sums: dict[str, str],
-                  with_currency: bool = False) -> DataFrame:
+                  with_currency: bool = False, series: tuple[str, ...] = ()) -> DataFrame:
     """Governed, dated revenue summed to ``grain`` (dimension attributes and
     month), with product and division attributes joined after a partial
     aggregation on fact keys."""
@@ -42,6 +42,10 @@ def revenue_cells(star: Star, grain: list[str], sums: dict[str, str],
     if with_currency:
         out = out.join(bounded(star.dim_currency.select("currency_id", "currency_code")),
                        "currency_id")
+    if series:
+        # Hash-partition by the series so the sums and the series window
+        # share one shuffle.
+        out = out.repartition(*series)
     return out.groupBy(*grain).agg(*[F.sum(n).alias(n) for n in sums])
 
 
@@ -54,7 +58,8 @@ def margin_bridge(star: Star) -> DataFrame:
     product-line series (the previous row is the prior period even across
     missing months; a first row puts the whole revenue into mix)."""
     cells = revenue_cells(star, ["division", "product_line", "month"],
-                          {"net_revenue": "net_amount", "cogs": "cogs", "units": "quantity"})
+                          {"net_revenue": "net_amount", "cogs": "cogs", "units": "quantity"},
+                          series=("division", "product_line"))
     w = Window.partitionBy("division", "product_line").orderBy("month")
     net, cogs, units = F.col("net_revenue"), F.col("cogs"), F.col("units")
     p1 = _price(net, units)
@@ -80,7 +85,7 @@ def margin_bridge(star: Star) -> DataFrame:
 def returns_bridge(star: Star) -> DataFrame:
     """Change in summed returns against the previous row of each series."""
     cells = revenue_cells(star, ["division", "product_line", "month"],
-                          {"returns": "return_amount"})
+                          {"returns": "return_amount"}, series=("division", "product_line"))
     w = Window.partitionBy("division", "product_line").orderBy("month")
     r = F.col("returns")
     staged = cells.select("division", "product_line", "month", money(r).alias("returns"),

@@ -46,7 +46,8 @@ def opex_monthly(star: Star, exclude_categories: Iterable[str] = ()) -> DataFram
                 F.sum("budget_amount").alias("budget_opex")))
     cc = star.dim_cost_center.select("cost_center_id", F.col("cost_center_name").alias("cost_center"),
                                      "department", "function_area")
-    return (pre.join(cc, "cost_center_id").groupBy(*OPEX_GRAIN)
+    return (pre.join(cc, "cost_center_id").repartition("cost_center", "expense_category")
+            .groupBy(*OPEX_GRAIN)
             .agg(money(F.sum("actual_opex")).alias("actual_opex"),
                  money(F.sum("budget_opex")).alias("budget_opex")))
 

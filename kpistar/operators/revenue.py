@@ -79,7 +79,9 @@ def revenue_monthly(star: Star) -> DataFrame:
            .agg(*_sum_all({k: v for k, v in _SUMS.items()})))
     div = bounded(star.dim_division.select("division_id", "division", "region"))
     prod = star.dim_product.select("product_id", "product_line", "therapeutic_class")
-    joined = pre.join(div, "division_id").join(prod, "product_id")
+    # Partition by series once: the final sums and every series window then
+    # run without a further shuffle.
+    joined = pre.join(div, "division_id").join(prod, "product_id").repartition(*SERIES)
     out = joined.groupBy(*VIEW_GRAIN).agg(*_sum_all({k: k for k in _SUMS}))
     return out.select(*VIEW_GRAIN, *[money(k).alias(k) for k in _SUMS if k != "units_sold"],
                       F.col("units_sold").cast("bigint").alias("units_sold"))

@@ -120,6 +120,23 @@ def revenue_ytd_vs_plan(base: ReportBase, m: dt.date) -> DataFrame:
                     ratio("actual_ytd", "plan_ytd").alias("attainment_pct"))
 
 
+def plan_attainment_by_division(base: ReportBase, m: dt.date) -> DataFrame:
+    """Fiscal YTD actual against plan per division up to month ``m``.
+
+    Divisions are matched by name, as the plan is kept; a division with a
+    plan but no revenue (or the reverse) still gets a row.
+    """
+    first = dt.date(m.year if m.month >= 7 else m.year - 1, 7, 1)
+    actual = (base.revenue.where(F.col("month").between(_lit(first), _lit(m)))
+              .groupBy("division").agg(money(F.sum("net_revenue")).alias("actual_ytd")))
+    plan = (base.star.revenue_plan.where(F.col("month").between(_lit(first), _lit(m)))
+            .groupBy("division").agg(money(F.sum("plan_amount")).alias("plan_ytd")))
+    j = actual.join(plan, "division", "full_outer")
+    return j.select("division", "actual_ytd", "plan_ytd",
+                    money(F.col("actual_ytd") - F.col("plan_ytd")).alias("variance_ytd"),
+                    ratio("actual_ytd", "plan_ytd").alias("attainment_pct"))
+
+
 def revenue_trend_13m(base: ReportBase, m: dt.date) -> DataFrame:
     """13 months of company revenue ending ``m`` with prior year and MoM change."""
     spark = base.revenue.sparkSession

@@ -385,3 +385,29 @@ def orphan_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_dashboard_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return datasets.refresh_dashboard_datasets(star_of(spark, sf_dir), REPORT_MONTH, AS_OF,
                                                output_dir(spark, "dashboard"))
+
+
+# -- Further reports -------------------------------------------------------------------------
+
+def unmatched_late_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Late return memos whose invoice line does not exist (restatement exceptions)."""
+    s = star_of(spark, sf_dir)
+    return adjustments.unmatched_late_returns(s.fact_revenue, s.late_returns)
+
+
+OPERATING_EXCLUSIONS = ("Capitalized Software", "Restructuring")
+
+
+def opex_variance_operating(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The OPEX view without capitalized software and restructuring costs."""
+    return opex.opex_variance(star_of(spark, sf_dir), OPERATING_EXCLUSIONS)
+
+
+def five_way_bridge_yoy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The USD five-way bridge against the same month a year earlier."""
+    return bridge.five_way_bridge(star_of(spark, sf_dir), "yoy")
+
+
+def revenue_plan_attainment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fiscal YTD net revenue against plan per division for the report month."""
+    return datasets.plan_attainment_by_division(_base(spark, sf_dir), REPORT_MONTH)

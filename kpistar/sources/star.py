@@ -10,8 +10,6 @@ two columns reads two columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,10 +43,15 @@ def table_path(location: str, name: str) -> str:
 
 def read_table(spark: SparkSession, location: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema, failing on a mismatch."""
+    """Read one table with its declared schema, failing on a mismatch.
+
+    The stored schema comes from the Parquet footers (no data is read to
+    infer it); only the declared columns are projected, so Catalyst prunes
+    the scan further to the columns a job uses.
+    """
     declared = schema if schema is not None else schemas.STAR_TABLES[name]
-    path = table_path(location, name)
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    df = spark.read.parquet(table_path(location, name))
+    stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
         if field.name not in stored:
@@ -58,37 +61,57 @@ def read_table(spark: SparkSession, location: str, name: str,
                             f"declared {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    df = spark.read.parquet(path)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name)
                       if stored[f.name] != f.dataType else F.col(f.name)
                       for f in declared.fields])
 
 
-@dataclass
 class Star:
-    """The finance star and its side inputs as lazy DataFrames."""
-
-    fact_revenue: DataFrame
-    fact_opex: DataFrame
-    fact_fx_rates: DataFrame
-    dim_division: DataFrame
-    dim_product: DataFrame
-    dim_customer: DataFrame
-    dim_cost_center: DataFrame
-    dim_currency: DataFrame
-    late_returns: DataFrame | None = None
-    budget_reforecast: DataFrame | None = None
-    revenue_plan: DataFrame | None = None
-    gl_revenue: DataFrame | None = None
+    """The finance star and its side inputs as lazy DataFrames.
+
+    Built from a location, a table is read (and its schema checked) the
+    first time a job uses it; built from DataFrames, it holds them as given.
+    """
+
+    TABLES = tuple(schemas.STAR_TABLES)
+    OPTIONAL = ("late_returns", "budget_reforecast", "revenue_plan", "gl_revenue")
+
+    def __init__(self, **tables: DataFrame | None):
+        unknown = set(tables) - set(self.TABLES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._tables: dict[str, DataFrame | None] = dict(tables)
+        self._spark: SparkSession | None = None
+        self._location: str | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "Star":
+        star = cls()
+        star._spark, star._location = spark, location
+        return star
+
+    def _get(self, name: str) -> DataFrame | None:
+        if name not in self._tables and self._location is not None:
+            self._tables[name] = read_table(self._spark, self._location, name)
+        return self._tables.get(name)
+
+    def __getattr__(self, name: str) -> DataFrame | None:
+        if name.startswith("_") or name not in self.TABLES:
+            raise AttributeError(name)
+        return self._get(name)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)
-                if getattr(self, f.name) is not None}
+        out = {}
+        for name in self.TABLES:
+            df = self._get(name)
+            if df is not None:
+                out[name] = df
+        return out
 
     def replace(self, **changes: DataFrame) -> "Star":
-        values = {f.name: getattr(self, f.name) for f in fields(self)}
-        values.update(changes)
-        return Star(**values)
+        star = Star(**{**self._tables, **changes})
+        star._spark, star._location = self._spark, self._location
+        return star
 
     def register_views(self) -> None:
         """Publish every table under its name for SQL users."""
@@ -97,8 +120,8 @@ class Star:
 
 
 def load_star(spark: SparkSession, location: str) -> Star:
-    """Read all twelve tables of the star from ``location``."""
-    return Star(**{name: read_table(spark, location, name) for name in schemas.STAR_TABLES})
+    """The twelve tables of the star at ``location``, read on first use."""
+    return Star.at(spark, location)
 
 
 def table_row_counts(star: Star) -> DataFrame:
@@ -114,7 +137,7 @@ def table_row_counts(star: Star) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     # A table with no rows still reports 0.
-    names = star.fact_revenue.sparkSession.createDataFrame(
+    names = next(iter(star.tables().values())).sparkSession.createDataFrame(
         [(n,) for n in star.tables()], "table_name STRING")
     return (names.join(out, "table_name", "left")
             .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
