@@ -53,12 +53,14 @@ def revenue_by_currency(star: Star) -> DataFrame:
             .agg(money(F.sum("net")).alias("net_revenue_local")))
 
 
-def constant_currency_revenue(star: Star) -> DataFrame:
+def constant_currency_revenue(star: Star, base_identity: bool = False,
+                              base_currency: str = BASE_CURRENCY) -> DataFrame:
     """Local revenue translated at this year's and last year's monthly rates.
 
-    A currency without a ``<code>/USD`` pair (USD itself, SEK) gets NULL in
-    all three USD columns; with no prior-year rate the constant-currency
-    value is NULL and the FX impact 0.
+    A currency without a ``<code>/USD`` pair (SEK, and USD itself unless
+    ``base_identity``) gets NULL in all three USD columns; with no
+    prior-year rate the constant-currency value is NULL and the FX impact 0.
+    ``base_identity=True`` gives the base currency a rate of 1 in both years.
     """
     local = revenue_by_currency(star)
     rates = bounded(fx_monthly_rates(star.fact_fx_rates).select(
@@ -66,13 +68,18 @@ def constant_currency_revenue(star: Star) -> DataFrame:
     joined = local.join(
         rates, (F.concat(F.col("currency_code"), F.lit("/USD")) == F.col("currency_pair"))
         & (F.col("month") == F.col("_rm")), "left")
+    rate, rate_py = F.col("avg_rate"), F.col("avg_rate_py")
+    if base_identity:
+        is_base = F.col("currency_code") == base_currency
+        rate = F.when(is_base, F.lit(1.0)).otherwise(rate)
+        rate_py = F.when(is_base, F.lit(1.0)).otherwise(rate_py)
     loc = F.col("net_revenue_local").cast("double")
-    usd = loc * F.col("avg_rate")
+    usd = loc * rate
     return joined.select(
         "division", "month", "currency_code", "net_revenue_local",
         usd.alias("net_revenue_usd"),
-        (loc * F.col("avg_rate_py")).alias("net_revenue_constant_currency"),
-        (usd - loc * F.coalesce(F.col("avg_rate_py"), F.col("avg_rate"))).alias("fx_impact"))
+        (loc * rate_py).alias("net_revenue_constant_currency"),
+        (usd - loc * F.coalesce(rate_py, rate)).alias("fx_impact"))
 
 
 def daily_rates(fx: DataFrame, end=CALENDAR_END) -> DataFrame:

@@ -52,15 +52,29 @@ def opex_monthly(star: Star, exclude_categories: Iterable[str] = ()) -> DataFram
                  money(F.sum("budget_opex")).alias("budget_opex")))
 
 
-def with_opex_comparatives(base: DataFrame) -> DataFrame:
-    """Variance, fiscal YTD, prior year (12 rows back) and 3-row average."""
+def with_opex_comparatives(base: DataFrame, basis: str = "rows") -> DataFrame:
+    """Variance, fiscal YTD, prior year and 3-month average.
+
+    ``basis="rows"`` (the reporting view's rule) takes the prior year 12
+    rows back and averages the last three rows; ``basis="calendar"`` uses
+    the same calendar month a year earlier and the months m-2..m.
+    """
     series = ["cost_center", "expense_category"]
     order = ["month", "department", "function_area"]
     w = Window.partitionBy(*series).orderBy(*order)
     ytd = (Window.partitionBy(*series, "fiscal_year").orderBy(*order)
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last3 = w.rowsBetween(-2, Window.currentRow)
     actual, budget = F.col("actual_opex"), F.col("budget_opex")
+    if basis == "rows":
+        last3 = w.rowsBetween(-2, Window.currentRow)
+        py = F.lag(actual, 12).over(w)
+    elif basis == "calendar":
+        base = base.withColumn("_mi", F.year("month") * 12 + F.month("month"))
+        cw = Window.partitionBy(*series, "department", "function_area").orderBy("_mi")
+        last3 = cw.rangeBetween(-2, 0)
+        py = F.sum(actual).over(cw.rangeBetween(-12, -12))
+    else:
+        raise ValueError(f"basis must be 'rows' or 'calendar', not {basis!r}")
     variance = actual - budget
     return base.select(
         "*",
@@ -68,16 +82,17 @@ def with_opex_comparatives(base: DataFrame) -> DataFrame:
         ratio(variance, budget).alias("opex_variance_pct"),
         money(F.sum(actual).over(ytd)).alias("actual_opex_ytd"),
         money(F.sum(budget).over(ytd)).alias("budget_opex_ytd"),
-        F.lag(actual, 12).over(w).alias("actual_opex_py"),
+        money(py).alias("actual_opex_py"),
         (F.sum(actual).over(last3).cast("double") / F.count(actual).over(last3))
         .alias("actual_opex_3m_avg"),
     ).select(*OPEX_VIEW_COLUMNS)
 
 
-def opex_variance(star: Star, exclude_categories: Iterable[str] = ()) -> DataFrame:
+def opex_variance(star: Star, exclude_categories: Iterable[str] = (),
+                  basis: str = "rows") -> DataFrame:
     """The OPEX reporting view, optionally leaving out categories such as
     capitalized software or restructuring."""
-    return with_opex_comparatives(opex_monthly(star, exclude_categories))
+    return with_opex_comparatives(opex_monthly(star, exclude_categories), basis)
 
 
 def cost_center_month(view: DataFrame) -> DataFrame:

@@ -64,26 +64,47 @@ def _facts(star: Star) -> dict[str, DataFrame]:
     return {"fact_revenue": star.fact_revenue, "fact_opex": star.fact_opex}
 
 
-def load_counts(star: Star, as_of: dt.datetime) -> DataFrame:
-    """Rows loaded on as_of's day (from midnight to as_of) and before it."""
+def load_counts(star: Star, as_of: dt.datetime, baseline: str = "history") -> DataFrame:
+    """Rows loaded on as_of's day (from midnight to as_of) and a baseline.
+
+    ``baseline="history"`` counts every row loaded before that midnight;
+    ``"previous_load"`` counts the rows of the latest earlier load day.
+    Both come from one aggregate per fact over its rows per load day.
+    """
     midnight = _ts(_midnight(as_of))
     parts = []
     for name, fact in _facts(star).items():
         ts = F.col("_loaded_at")
-        parts.append(loaded_by(fact, as_of).agg(
-            F.count_if(ts >= midnight).alias("current_count"),
-            F.count_if(ts < midnight).alias("prior_count"),
-        ).select(F.lit(name).alias("table_name"), "current_count", "prior_count"))
+        if baseline == "history":
+            counts = loaded_by(fact, as_of).agg(
+                F.count_if(ts >= midnight).alias("current_count"),
+                F.count_if(ts < midnight).alias("prior_count"))
+        elif baseline == "previous_load":
+            days = (loaded_by(fact, as_of).groupBy(F.to_date(ts).alias("_d"))
+                    .agg(F.count(F.lit(1)).alias("_n")))
+            today = F.lit(as_of.date())
+            counts = days.agg(
+                F.coalesce(F.sum(F.when(F.col("_d") == today, F.col("_n"))), F.lit(0))
+                .alias("current_count"),
+                F.coalesce(F.max_by(F.col("_n"), F.when(F.col("_d") < today, F.col("_d"))),
+                           F.lit(0)).alias("prior_count"))
+        else:
+            raise ValueError(f"baseline must be 'history' or 'previous_load', not {baseline!r}")
+        parts.append(counts.select(F.lit(name).alias("table_name"),
+                                   F.col("current_count").cast("bigint"),
+                                   F.col("prior_count").cast("bigint")))
     return _union(parts)
 
 
 def check_row_counts(star: Star, as_of: dt.datetime,
-                     threshold: float = DEFAULT_THRESHOLDS.row_count_deviation) -> DataFrame:
-    """Facts whose rows loaded today differ from all earlier rows by more
-    than ``threshold``, or are zero.  The baseline is the whole history,
-    so an appended table nearly always fires: use it as a load-size alarm."""
+                     threshold: float = DEFAULT_THRESHOLDS.row_count_deviation,
+                     baseline: str = "history") -> DataFrame:
+    """Facts whose rows loaded today differ from the baseline by more than
+    ``threshold``, or are zero.  With the default baseline (the whole
+    history) an appended table nearly always fires: use it as a load-size
+    alarm, or compare with the previous load day."""
     cur, prior = F.col("current_count"), F.col("prior_count")
-    return load_counts(star, as_of).where(
+    return load_counts(star, as_of, baseline).where(
         (F.abs(cur - prior) > prior * F.lit(threshold)) | (cur == 0))
 
 
@@ -138,11 +159,12 @@ def _month_key_range(month: dt.date) -> tuple[int, int]:
 
 
 def check_reconciliation(star: Star, as_of: dt.datetime,
-                         tolerance: float = DEFAULT_THRESHOLDS.reconciliation_tolerance
-                         ) -> DataFrame:
+                         tolerance: float = DEFAULT_THRESHOLDS.reconciliation_tolerance,
+                         strict: bool = False) -> DataFrame:
     """Last calendar month's revenue view total against the governed raw
-    fact total.  Flags a gap above ``tolerance``; passes silently when a
-    total is NULL or the raw total is 0 (use the ledger check for those)."""
+    fact total.  Flags a gap above ``tolerance``.  By default it passes
+    silently when a total is NULL or the raw total is 0; ``strict=True``
+    flags those cases too."""
     month = _month_before(as_of)
     lo, hi = _month_key_range(month)
     view = (revenue_monthly(star).where(F.col("month") == F.lit(month))
@@ -153,10 +175,14 @@ def check_reconciliation(star: Star, as_of: dt.datetime,
            .where((d >= F.lit(month)) & (d <= F.last_day(F.lit(month))))
            .agg(money(F.sum(line_net())).alias("raw_revenue")))
     diff = F.abs(F.col("view_revenue") - F.col("raw_revenue"))
-    return (view.crossJoin(raw)
-            .select("view_revenue", "raw_revenue", money(diff).alias("difference"),
-                    ratio(diff, "raw_revenue").alias("pct_difference"))
-            .where(F.col("pct_difference") > tolerance))
+    out = view.crossJoin(raw).select(  # two one-row totals
+        "view_revenue", "raw_revenue", money(diff).alias("difference"),
+        ratio(diff, "raw_revenue").alias("pct_difference"))
+    flagged = F.col("pct_difference") > tolerance
+    if strict:
+        flagged = (F.coalesce(flagged, F.lit(False)) | F.col("view_revenue").isNull()
+                   | F.col("raw_revenue").isNull() | (F.col("raw_revenue") <= 0))
+    return out.where(flagged)
 
 
 def duplicate_ids(fact: DataFrame) -> DataFrame:

@@ -91,34 +91,47 @@ def _series_window() -> Window:
     return Window.partitionBy(*SERIES).orderBy(*SERIES_ORDER)
 
 
-def with_revenue_comparatives(base: DataFrame) -> DataFrame:
+def with_revenue_comparatives(base: DataFrame, basis: str = "rows") -> DataFrame:
     """Margin, prior year, rolling 12, fiscal YTD, prior month and rank.
 
-    Prior periods count rows of the series, not calendar months: after a
-    missing month, "12 rows back" is not the same month last year.  Use
-    ``revenue_comparatives_calendar`` for the calendar basis.
+    With ``basis="rows"`` (the reporting view's rule) prior periods count
+    rows of the series: after a missing month, "12 rows back" is not the
+    same month last year.  ``basis="calendar"`` takes true calendar months
+    (range frames over a month index); the fiscal YTD is the same on both.
     """
     w = _series_window()
     ytd = (Window.partitionBy(*SERIES, "fiscal_year").orderBy(*SERIES_ORDER)
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     by_month = Window.partitionBy("month").orderBy(F.col("net_revenue").desc_nulls_first())
     net = F.col("net_revenue")
+    if basis == "rows":
+        py = F.lag(net, 12).over(w)
+        r12 = F.sum(net).over(w.rowsBetween(-11, Window.currentRow))
+        prior = F.lag(net, 1).over(w)
+    elif basis == "calendar":
+        base = base.withColumn("_mi", F.year("month") * 12 + F.month("month"))
+        cw = Window.partitionBy(*SERIES, "region", "therapeutic_class").orderBy("_mi")
+        py = F.sum(net).over(cw.rangeBetween(-12, -12))
+        r12 = F.sum(net).over(cw.rangeBetween(-11, 0))
+        prior = F.sum(net).over(cw.rangeBetween(-1, -1))
+    else:
+        raise ValueError(f"basis must be 'rows' or 'calendar', not {basis!r}")
     return base.select(
         "*",
         F.when(net.isNotNull() & F.col("cogs").isNotNull(),
                view_margin_pct("net_revenue", "cogs")).alias("gross_margin_pct"),
-        F.lag(net, 12).over(w).alias("net_revenue_py"),
-        money(F.sum(net).over(w.rowsBetween(-11, Window.currentRow))).alias("net_revenue_r12m"),
+        money(py).alias("net_revenue_py"),
+        money(r12).alias("net_revenue_r12m"),
         money(F.sum(net).over(ytd)).alias("net_revenue_ytd"),
-        F.lag(net, 1).over(w).alias("net_revenue_prior_month"),
+        money(prior).alias("net_revenue_prior_month"),
         F.rank().over(by_month).cast("int").alias("division_revenue_rank"),
     ).select(*REVENUE_VIEW_COLUMNS)
 
 
-def revenue_by_division(star: Star) -> DataFrame:
+def revenue_by_division(star: Star, basis: str = "rows") -> DataFrame:
     """The revenue reporting view: one row per division, region, product
     line, therapeutic class and month, with margin and comparatives."""
-    return with_revenue_comparatives(revenue_monthly(star))
+    return with_revenue_comparatives(revenue_monthly(star), basis)
 
 
 def revenue_qtd(star: Star) -> DataFrame:

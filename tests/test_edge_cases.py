@@ -256,3 +256,49 @@ def test_row_count_and_empty_load_checks(spark):
     assert quality.check_row_count_range(star, [("fact_revenue", 5, None)]).first()["row_count"] == 3
 
 
+
+
+def test_calendar_basis_of_the_views(spark):
+    lines = [rev(f"T{m}", "DIV01", "PROD01", "CUST001", "USD", _month_key(2024 if m > 2 else 2025, m),
+                 m, 0, 0, 1, 1) for m in (1, 2, 4, 5)]
+    star = make_star(spark, lines, [opx("CC001", _month_key(2024, m, 1), "IT", m, 1) for m in (1, 3, 4)])
+    rows = rows_by(revenue.revenue_by_division(star, basis="calendar"), "month")
+    assert rows[(dt.date(2024, 5, 1),)]["net_revenue_prior_month"] == 4
+    assert rows[(dt.date(2024, 4, 1),)]["net_revenue_prior_month"] is None
+    assert rows[(dt.date(2025, 1, 1),)]["net_revenue_r12m"] == 1 + 4 + 5
+    o = rows_by(opex.opex_variance(star, basis="calendar"), "month")
+    assert o[(dt.date(2024, 3, 1),)]["actual_opex_3m_avg"] == pytest.approx(2.0)
+    assert o[(dt.date(2024, 4, 1),)]["actual_opex_3m_avg"] == pytest.approx(3.5)
+    with pytest.raises(ValueError):
+        revenue.revenue_by_division(star, basis="weeks")
+
+
+def test_base_currency_identity_rate(spark):
+    from kpistar.operators import fx
+    star = make_star(spark, [rev("A", "DIV01", "PROD01", "CUST001", "USD", 20250110, 100, 0, 0, 1, 1)])
+    plain = fx.constant_currency_revenue(star).first()
+    ident = fx.constant_currency_revenue(star, base_identity=True).first()
+    assert plain["net_revenue_usd"] is None
+    assert (ident["net_revenue_usd"], ident["net_revenue_constant_currency"], ident["fx_impact"]) == (
+        100.0, 100.0, 0.0)
+
+
+def test_row_count_baseline_previous_load(spark):
+    as_of = dt.datetime(2025, 1, 10, 6, 0)
+    def load(day, n):
+        return [rev(f"{day}-{i}", "DIV01", "PROD01", "CUST001", "USD", 20250101, 1, 0, 0, 1, 1,
+                    loaded=dt.datetime(2025, 1, day, 5, 0)) for i in range(n)]
+    star = make_star(spark, load(8, 50) + load(9, 10) + load(10, 10))
+    assert rows_by(quality.check_row_counts(star, as_of), "table_name")[("fact_revenue",)][
+        "prior_count"] == 60
+    prev = quality.check_row_counts(star, as_of, baseline="previous_load")
+    assert "fact_revenue" not in {r["table_name"] for r in prev.collect()}
+    counts = rows_by(quality.load_counts(star, as_of, "previous_load"), "table_name")
+    assert (counts[("fact_revenue",)]["current_count"], counts[("fact_revenue",)]["prior_count"]) == (10, 10)
+
+
+def test_strict_reconciliation_flags_empty_month(spark):
+    star = make_star(spark, [rev("A", "DIV01", "PROD01", "CUST001", "USD", 20241110, 1, 0, 0, 1, 1)])
+    as_of = dt.datetime(2025, 1, 5, 6, 0)
+    assert quality.check_reconciliation(star, as_of).count() == 0
+    assert quality.check_reconciliation(star, as_of, strict=True).count() == 1
