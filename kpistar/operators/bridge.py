@@ -53,45 +53,64 @@ def _price(net: Column, units: Column) -> Column:
     return F.when(units == 0, F.lit(0.0)).otherwise(net.cast("double") / units.cast("double"))
 
 
-def margin_bridge(star: Star) -> DataFrame:
-    """The variance bridge view against the previous row of each division x
-    product-line series (the previous row is the prior period even across
-    missing months; a first row puts the whole revenue into mix)."""
-    cells = revenue_cells(star, ["division", "product_line", "month"],
-                          {"net_revenue": "net_amount", "cogs": "cogs", "units": "quantity"},
-                          series=("division", "product_line"))
+def _series_cells(star: Star) -> DataFrame:
+    """Net revenue, cogs, units and returns per division, product line and
+    month, partitioned by series (one pass over the fact for every bridge
+    that works on previous rows)."""
+    return revenue_cells(star, ["division", "product_line", "month"],
+                         {"net_revenue": "net_amount", "cogs": "cogs", "units": "quantity",
+                          "returns": "return_amount"},
+                         series=("division", "product_line"))
+
+
+def _with_previous_row(cells: DataFrame) -> DataFrame:
     w = Window.partitionBy("division", "product_line").orderBy("month")
-    net, cogs, units = F.col("net_revenue"), F.col("cogs"), F.col("units")
+    net, cogs, units, r = (F.col(c) for c in ("net_revenue", "cogs", "units", "returns"))
     p1 = _price(net, units)
     staged = cells.select(
         "division", "product_line", "month", money(net).alias("net_revenue"),
-        money(cogs).alias("cogs"), "units", p1.alias("_p1"),
+        money(cogs).alias("cogs"), "units", p1.alias("_p1"), money(r).alias("returns"),
         F.lag(net, 1).over(w).alias("_net0"), F.lag(cogs, 1).over(w).alias("_cogs0"),
-        F.lag(units, 1).over(w).alias("_u0"), F.lag(p1, 1).over(w).alias("_p0"))
+        F.lag(units, 1).over(w).alias("_u0"), F.lag(p1, 1).over(w).alias("_p0"),
+        money(F.lag(r, 1).over(w)).alias("returns_pp"))
     p0 = F.coalesce(F.col("_p0"), F.lit(0.0))
     u0 = F.coalesce(F.col("_u0"), F.lit(0))
     net0 = F.coalesce(F.col("_net0"), F.lit(0))
     rate = (F.col("_p1") - p0) * u0
     volume = (F.col("units") - u0) * p0
     return staged.select(
-        "division", "product_line", "month", "net_revenue", "cogs",
+        "*",
         money(F.col("net_revenue") - F.col("cogs")).alias("gross_profit"),
         money("_net0").alias("net_revenue_pp"), money("_cogs0").alias("cogs_pp"),
         money(net0 - F.coalesce(F.col("_cogs0"), F.lit(0))).alias("gross_profit_pp"),
         rate.alias("rate_effect"), volume.alias("volume_effect"),
-        ((F.col("net_revenue") - net0).cast("double") - rate - volume).alias("mix_effect"))
+        ((F.col("net_revenue") - net0).cast("double") - rate - volume).alias("mix_effect"),
+        money(F.coalesce(F.col("returns"), F.lit(0)) - F.coalesce(F.col("returns_pp"), F.lit(0)))
+        .alias("returns_effect"))
+
+
+def margin_bridge(star: Star) -> DataFrame:
+    """The variance bridge view against the previous row of each division x
+    product-line series (the previous row is the prior period even across
+    missing months; a first row puts the whole revenue into mix)."""
+    return _with_previous_row(_series_cells(star)).select(
+        "division", "product_line", "month", "net_revenue", "cogs", "gross_profit",
+        "net_revenue_pp", "cogs_pp", "gross_profit_pp", "rate_effect", "volume_effect",
+        "mix_effect")
 
 
 def returns_bridge(star: Star) -> DataFrame:
     """Change in summed returns against the previous row of each series."""
-    cells = revenue_cells(star, ["division", "product_line", "month"],
-                          {"returns": "return_amount"}, series=("division", "product_line"))
-    w = Window.partitionBy("division", "product_line").orderBy("month")
-    r = F.col("returns")
-    staged = cells.select("division", "product_line", "month", money(r).alias("returns"),
-                          money(F.lag(r, 1).over(w)).alias("returns_pp"))
-    return staged.withColumn("returns_effect", money(
-        F.coalesce(F.col("returns"), F.lit(0)) - F.coalesce(F.col("returns_pp"), F.lit(0))))
+    return _with_previous_row(_series_cells(star)).select(
+        "division", "product_line", "month", "returns", "returns_pp", "returns_effect")
+
+
+def bridge_effects(star: Star) -> DataFrame:
+    """Rate, volume, mix and returns effects per series and month, from one
+    pass over the fact (the cells behind the effect measures)."""
+    return _with_previous_row(_series_cells(star)).select(
+        "division", "product_line", "month", "rate_effect", "volume_effect", "mix_effect",
+        "returns_effect")
 
 
 def paired_periods(cells: DataFrame, keys: list[str], values: list[str], months_back: int,
@@ -101,22 +120,29 @@ def paired_periods(cells: DataFrame, keys: list[str], values: list[str], months_
 
     One row per key and month m where the key has a cell in m or in m minus
     ``months_back``, for m from the first to the last month of ``cells``.
-    Implemented as a union of the cells and a month-shifted copy, summed by
-    key and month: one aggregation shuffle, no join.  Missing sides are 0.
+    Every cell is exploded into its own month (as the current side) and the
+    month ``months_back`` later (as the prior side), then summed by key and
+    month: one pass over the cells and one aggregation shuffle, no join.
+    Missing sides are 0.  A shifted row beyond the last month with a
+    current side is dropped.
     """
     zero = {v: F.lit(0).cast(cells.schema[v].dataType) for v in values}
-    cur = cells.select(*keys, "month", *[F.col(v).alias(f"{v}_1") for v in values],
-                       *[zero[v].alias(f"{v}_0") for v in values])
-    prior = cells.select(*keys, F.add_months("month", months_back).alias("month"),
-                         *[zero[v].alias(f"{v}_1") for v in values],
-                         *[F.col(v).alias(f"{v}_0") for v in values])
-    span = bounded(cells.agg(F.min("month").alias("_first"), F.max("month").alias("_last")))
-    both = cur.unionByName(prior)
+    as_current = F.struct(F.col("month").alias("month"), F.lit(True).alias("_has_1"),
+                          *[F.col(v).alias(f"{v}_1") for v in values],
+                          *[zero[v].alias(f"{v}_0") for v in values])
+    as_prior = F.struct(F.add_months("month", months_back).alias("month"),
+                        F.lit(False).alias("_has_1"),
+                        *[zero[v].alias(f"{v}_1") for v in values],
+                        *[F.col(v).alias(f"{v}_0") for v in values])
+    both = cells.select(*keys, F.explode(F.array(as_current, as_prior)).alias("_p")).select(
+        *keys, "_p.*")
     summed = both.groupBy(*keys, "month").agg(
+        F.max("_has_1").alias("_has_1"),
         *[F.coalesce(F.sum(f"{v}_{s}"), zero[v]).alias(f"{v}_{s}")
           for v in values for s in (1, 0)])
-    return (summed.join(span, (F.col("month") >= F.col("_first")) & (F.col("month") <= F.col("_last")))
-            .drop("_first", "_last"))
+    last = F.broadcast(summed.where("_has_1").agg(F.max("month").alias("_last")))
+    return (summed.join(last, F.col("month") <= F.col("_last"))
+            .drop("_last", "_has_1"))
 
 
 def period_bridge(star: Star, compare: str = "mom") -> DataFrame:

@@ -111,19 +111,31 @@ def check_row_counts(star: Star, as_of: dt.datetime,
 def orphan_counts(star: Star, paths: Iterable[str] = tuple(FACT_KEYS)) -> DataFrame:
     """Fact rows whose key is NULL or matches no dimension row, per join path.
 
-    Every row counts, excluded and repeated ones included.  Each path is a
-    left anti-join (the dimension side is small and is broadcast by the
-    planner) followed by a count.
+    Every row counts, excluded and repeated ones included.  Each fact is
+    scanned once: its keys for all paths are exploded into (path, key)
+    pairs and counted per distinct key (a map-side partial count), and only
+    those small per-key counts are anti-joined to the dimensions.
     """
     tables = star.tables()
-    parts = []
+    by_fact: dict[str, list[str]] = {}
     for path in paths:
-        fact_name, key, dim_name = FACT_KEYS[path]
+        by_fact.setdefault(FACT_KEYS[path][0], []).append(path)
+    spark = next(iter(tables.values())).sparkSession
+    parts = []
+    for fact_name, fact_paths in by_fact.items():
+        pairs = F.explode(F.array(*[F.struct(F.lit(p).alias("join_path"),
+                                             F.col(FACT_KEYS[p][1]).alias("key"))
+                                    for p in fact_paths])).alias("_k")
+        keys = (tables[fact_name].select(pairs).select("_k.*")
+                .groupBy("join_path", "key").agg(F.count(F.lit(1)).alias("n")))
+        dim_keys = _union([tables[FACT_KEYS[p][2]].select(
+            F.lit(p).alias("join_path"), F.col(FACT_KEYS[p][1]).alias("key")) for p in fact_paths])
         # A NULL key equals nothing, so the anti-join keeps it as an orphan.
-        orphans = tables[fact_name].select(key).join(tables[dim_name].select(key), key,
-                                                     "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_count"))
-                     .select(F.lit(path).alias("join_path"), "orphan_count"))
+        orphans = (keys.join(dim_keys, ["join_path", "key"], "left_anti")
+                   .groupBy("join_path").agg(F.sum("n").alias("_n")))
+        listed = spark.createDataFrame([(p,) for p in fact_paths], "join_path STRING")
+        parts.append(listed.join(orphans, "join_path", "left").select(
+            "join_path", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("orphan_count")))
     return _union(parts)
 
 
@@ -167,15 +179,22 @@ def check_reconciliation(star: Star, as_of: dt.datetime,
     flags those cases too."""
     month = _month_before(as_of)
     lo, hi = _month_key_range(month)
-    view = (revenue_monthly(star).where(F.col("month") == F.lit(month))
-            .agg(money(F.sum("net_revenue")).alias("view_revenue")))
+    # One scan: the month's governed lines summed per division and product,
+    # so the raw total and the view total (lines whose division, product and
+    # date all match) come from the same small table.
     d = date_of_key(F.col("date_key"))
-    raw = (governed(star.fact_revenue)
-           .where(F.col("date_key").between(lo, hi))   # lets Parquet skip row groups
-           .where((d >= F.lit(month)) & (d <= F.last_day(F.lit(month))))
-           .agg(money(F.sum(line_net())).alias("raw_revenue")))
+    lines = (governed(star.fact_revenue)
+             .where(F.col("date_key").between(lo, hi))   # lets Parquet skip row groups
+             .where((d >= F.lit(month)) & (d <= F.last_day(F.lit(month)))))
+    keyed = lines.groupBy("division_id", "product_id").agg(F.sum(line_net()).alias("_net"))
+    divisions = star.dim_division.select("division_id", F.lit(True).alias("_d")).distinct()
+    products = star.dim_product.select("product_id", F.lit(True).alias("_p")).distinct()
+    flagged = keyed.join(divisions, "division_id", "left").join(products, "product_id", "left")
+    totals = flagged.agg(
+        money(F.sum(F.when(F.col("_d") & F.col("_p"), F.col("_net")))).alias("view_revenue"),
+        money(F.sum("_net")).alias("raw_revenue"))
     diff = F.abs(F.col("view_revenue") - F.col("raw_revenue"))
-    out = view.crossJoin(raw).select(  # two one-row totals
+    out = totals.select(
         "view_revenue", "raw_revenue", money(diff).alias("difference"),
         ratio(diff, "raw_revenue").alias("pct_difference"))
     flagged = F.col("pct_difference") > tolerance

@@ -138,16 +138,32 @@ def plan_attainment_by_division(base: ReportBase, m: dt.date) -> DataFrame:
 
 
 def revenue_trend_13m(base: ReportBase, m: dt.date) -> DataFrame:
-    """13 months of company revenue ending ``m`` with prior year and MoM change."""
+    """13 months of company revenue ending ``m`` with prior year and MoM change.
+
+    Each monthly total is exploded into the month it belongs to, the month
+    a year later (as that month's prior year) and the next month (as its
+    previous month), then summed by month: one pass over the base.
+    """
     spark = base.revenue.sparkSession
-    spine = _month_spine(spark, _months_back(m, 12), m)
-    tot = F.broadcast(company_monthly(base).select("month", "net_revenue"))
-    cur = tot.select(F.col("month").alias("_m"), F.col("net_revenue"))
-    py = tot.select(F.add_months("month", 12).alias("_m"), F.col("net_revenue").alias("net_revenue_py"))
-    prev = tot.select(F.add_months("month", 1).alias("_m"), F.col("net_revenue").alias("_prev"))
-    j = (spine.join(cur, spine.month == cur._m, "left").drop("_m")
-         .join(py, spine.month == py._m, "left").drop("_m")
-         .join(prev, spine.month == prev._m, "left").drop("_m"))
+    first = _months_back(m, 12)
+    tot = base.revenue.groupBy("month").agg(F.sum("net_revenue").alias("net"),
+                                            F.count(F.lit(1)).alias("n"))
+    shifted = tot.select(F.explode(F.array(
+        *[F.struct(F.add_months("month", k).alias("month"), F.lit(k).alias("k"), "net", "n")
+          for k in (0, 12, 1)])).alias("s")).select("s.*")
+    shifted = shifted.where(F.col("month").between(_lit(first), _lit(m)))
+
+    def side(k: int) -> Column:
+        return F.when(F.col("k") == k, F.col("net"))
+
+    def present(k: int) -> Column:
+        return F.sum(F.when(F.col("k") == k, F.col("n"))) > 0
+
+    by_month = shifted.groupBy("month").agg(
+        F.when(present(0), money(F.sum(side(0)))).alias("net_revenue"),
+        F.when(present(12), money(F.sum(side(12)))).alias("net_revenue_py"),
+        F.when(present(1), money(F.sum(side(1)))).alias("_prev"))
+    j = _month_spine(spark, first, m).join(by_month, "month", "left")
     return j.select("month", "net_revenue", "net_revenue_py",
                     money(F.col("net_revenue") - F.col("_prev")).alias("mom_change"),
                     change_pct("net_revenue", "net_revenue_py").alias("yoy_pct"))
@@ -260,13 +276,20 @@ def margin_summary(base: ReportBase, m: dt.date) -> DataFrame:
 
 
 def margin_trend_top5(base: ReportBase, m: dt.date, n: int = 5) -> DataFrame:
-    """Trailing-12-month margin of the ``n`` largest divisions, the rest as 'Other'."""
+    """Trailing-12-month margin of the ``n`` largest divisions, the rest as 'Other'.
+
+    Divisions are first summed per month; the ranking and the pooled sums
+    are both taken from that small table.
+    """
     r = base.revenue.where(F.col("month").between(_lit(_months_back(m, 11)), _lit(m)))
-    totals = r.groupBy("division").agg(F.sum("net_revenue").alias("_t"))
-    top = F.broadcast(totals.orderBy(F.col("_t").desc(), F.col("division")).limit(n)
-                      .select(F.col("division").alias("_top")))  # n rows by construction
-    j = r.join(top, F.col("division") == F.col("_top"), "left")
-    grp = F.coalesce(F.col("_top"), F.lit("Other")).alias("division_group")
+    monthly = r.groupBy("division", "month").agg(F.sum("net_revenue").alias("net_revenue"),
+                                                 F.sum("cogs").alias("cogs"))
+    total = F.sum("net_revenue").over(Window.partitionBy("division"))
+    ranked = monthly.withColumn("_t", total).withColumn(
+        "_rank", F.dense_rank().over(Window.orderBy(F.col("_t").desc(), F.col("division"))))
+    j = ranked  # at most divisions x 12 rows in the global ranking window
+    grp = F.when(F.col("_rank") <= n, F.col("division")).otherwise(F.lit("Other")).alias(
+        "division_group")
     agg = j.groupBy(grp, "month").agg(money(F.sum("net_revenue")).alias("net_revenue"),
                                       money(F.sum("cogs")).alias("cogs"))
     return agg.withColumn("gross_margin_pct", margin_pct("net_revenue", "cogs"))
