@@ -35,12 +35,12 @@ def revenue_cells(star: Star, grain: list[str], sums: dict[str, str],
     keys = ["division_id", "product_id"] + (["currency_id"] if with_currency else [])
     lines = dated_lines(star.fact_revenue, [*keys, *sums.values()])
     pre = lines.groupBy(*keys, "month").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
-    out = (pre.join(bounded(star.dim_division.select("division_id", "division", "region")),
+    out = (pre.join(star.dim_division.select("division_id", "division", "region"),
                     "division_id")
            .join(star.dim_product.select("product_id", "product_line", "therapeutic_class"),
                  "product_id"))
     if with_currency:
-        out = out.join(bounded(star.dim_currency.select("currency_id", "currency_code")),
+        out = out.join(star.dim_currency.select("currency_id", "currency_code"),
                        "currency_id")
     if series:
         # Hash-partition by the series so the sums and the series window

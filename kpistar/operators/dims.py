@@ -1,12 +1,12 @@
 """Dimension joins.
 
 Facts are reduced to their reporting grain before they meet a dimension, so
-a join never carries invoice lines.  Dimensions whose size is fixed by the
-business (divisions, currencies, the generated calendar) are broadcast
-explicitly.  Dimensions that grow with the business (products, customers,
-cost centers) are left to the planner, which broadcasts them only while
-their measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-otherwise shuffles both (already aggregated) sides.
+a join never carries invoice lines.  Stored dimensions are left to the
+planner, which broadcasts one only while its measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both
+(already aggregated) sides.  Only tables whose size is bounded by how they
+are built -- the generated calendar, rates reduced to pairs x months or
+pairs x days, one-row totals, a top-N list -- are broadcast explicitly.
 """
 
 from __future__ import annotations

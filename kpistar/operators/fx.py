@@ -46,8 +46,8 @@ def revenue_by_currency(star: Star) -> DataFrame:
     lines = dated_lines(star.fact_revenue, ["division_id", "currency_id", "net_amount"])
     pre = lines.groupBy("division_id", "currency_id", "month").agg(
         F.sum("net_amount").alias("net"))
-    div = bounded(star.dim_division.select("division_id", "division"))
-    cur = bounded(star.dim_currency.select("currency_id", "currency_code"))
+    div = star.dim_division.select("division_id", "division")
+    cur = star.dim_currency.select("currency_id", "currency_code")
     return (pre.join(div, "division_id").join(cur, "currency_id")
             .groupBy("division", "month", "currency_code")
             .agg(money(F.sum("net")).alias("net_revenue_local")))
@@ -113,8 +113,8 @@ def revenue_at_daily_rates(star: Star, base_currency: str = BASE_CURRENCY) -> Da
     day = (lines.groupBy("division_id", "currency_id", "date_key", "month")
            .agg(F.sum("net_amount").alias("net"),
                 F.count("net_amount").alias("n_lines")))
-    div = bounded(star.dim_division.select("division_id", "division"))
-    cur = bounded(star.dim_currency.select("currency_id", "currency_code"))
+    div = star.dim_division.select("division_id", "division")
+    cur = star.dim_currency.select("currency_id", "currency_code")
     rates = bounded(daily_rates(star.fact_fx_rates).select(
         "currency_pair", F.col("rate_date").alias("_rd"), "rate"))
     d = day.join(div, "division_id").join(cur, "currency_id").withColumn(

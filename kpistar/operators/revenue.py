@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpistar.functions.money import line_net, money, money_sum, ratio, view_margin_pct
-from kpistar.operators.dims import bounded, with_month
+from kpistar.operators.dims import with_month
 from kpistar.sources.star import Star
 
 VIEW_GRAIN = ["division", "region", "product_line", "therapeutic_class",
@@ -77,7 +77,7 @@ def revenue_monthly(star: Star) -> DataFrame:
     lines = dated_lines(star.fact_revenue, ["division_id", "product_id", *_SUMS.values()])
     pre = (lines.groupBy("division_id", "product_id", "month", "fiscal_year", "fiscal_quarter")
            .agg(*_sum_all({k: v for k, v in _SUMS.items()})))
-    div = bounded(star.dim_division.select("division_id", "division", "region"))
+    div = star.dim_division.select("division_id", "division", "region")
     prod = star.dim_product.select("product_id", "product_line", "therapeutic_class")
     # Partition by series once: the final sums and every series window then
     # run without a further shuffle.
