@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpistar.functions.money import line_net, money, money_sum, ratio, view_margin_pct
+from kpistar.functions.money import line_net, money, ratio, view_margin_pct
 from kpistar.operators.dims import with_month
 from kpistar.sources.star import Star
 

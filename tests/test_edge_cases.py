@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import D, LOADED, make_star, opx, rev, rows_by
+from helpers import D, make_star, opx, rev, rows_by
 from kpistar.functions.calendar import fiscal_calendar
 from kpistar.operators import bridge, context, measures, opex, quality, revenue
 from kpistar.plans import datasets, reporting
