@@ -1,108 +1,149 @@
 """Governed monthly net revenue per division, kept current from a stream
 of invoice-line loads.
 
-Loads arrive as Parquet files in a folder.  Each micro-batch is merged by
-transaction id into a table of current lines, and the batch's effect on
-the monthly totals is recorded as signed deltas: the new version of every
-changed line is added and its previous version, if any, is subtracted.  So
-a late line restates the month it belongs to, however old, and a re-sent
-line replaces its earlier version instead of adding to it.
-
-Exactly-once: Structured Streaming replays an uncommitted batch with the
-same rows.  The delta of batch k is written, then marked committed, before
-the current-lines table is updated; a replay skips a committed delta and
-only repeats the (idempotent) lines merge.  Both tables are partitioned
-(deltas by batch, lines by transaction-id bucket) and written with dynamic
-partition overwrite, so a replay replaces rather than appends.
+Loads arrive as Parquet files in a folder.  A stateful operator keyed by
+transaction id (``applyInPandasWithState``) keeps the current version of
+every line in Spark's state store.  When a batch brings a newer version of
+a line, the operator emits signed deltas -- the previous version's
+contribution taken back, the new version's added -- so a late line restates
+the month it belongs to, however old, and a re-sent line replaces its
+earlier version instead of adding to it.  Per batch, the work grows with
+the batch (one shuffle by transaction id), not with the history.
+
+Exactly once: the state store commits together with the batch, and each
+batch's deltas are stored as partition ``batch_id`` with dynamic partition
+overwrite, so a batch replayed after a stop rewrites its own deltas from
+the same state instead of adding them twice.  The current totals are the
+sum of all stored deltas.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from kpistar.functions.calendar import date_key_months
 from kpistar.functions.money import line_net, money
 from kpistar.operators.adjustments import latest_lines
-from kpistar.operators.dims import with_month
-from kpistar.operators.upsert import BUCKET, bucket_of
+from kpistar.operators.dims import bounded
 from kpistar.sources import schemas
 from kpistar.sources.sinks import replace_partition
 
-
-def contributions(lines: DataFrame, sign: int) -> DataFrame:
-    """Signed (division_id, month) contributions of current lines."""
-    g = with_month(lines.where(~F.col("is_intercompany") & ~F.col("is_test_data"))
-                   .select("division_id", "date_key", line_net().alias("_net")))
-    return g.select("division_id", "month",
-                    (F.coalesce(F.col("_net"), F.lit(0)) * sign).alias("net"),
-                    F.lit(sign).cast("bigint").alias("lines"),
-                    F.when(F.col("_net").isNotNull(), F.lit(sign)).otherwise(0)
-                    .cast("bigint").alias("net_lines"))
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+# The order in which versions of a line are compared: the latest load wins,
+# and among different rows loaded at the same instant the larger row wins
+# (NULL lowest), as in ``adjustments.latest_lines``.
+VERSION_ORDER = [c for c in schemas.FACT_REVENUE.fieldNames() if c != "transaction_id"]
+VERSION_ORDER = ["_loaded_at"] + [c for c in VERSION_ORDER if c != "_loaded_at"]
+
+STATE_SCHEMA = T.StructType(
+    [f for name in VERSION_ORDER for f in schemas.FACT_REVENUE.fields if f.name == name]
+    + [T.StructField("_month", T.DateType()), T.StructField("_net", T.DecimalType(17, 2)),
+       T.StructField("_counts", T.BooleanType())])
+
+DELTA_SCHEMA = T.StructType([
+    T.StructField("division_id", T.StringType()), T.StructField("month", T.DateType()),
+    T.StructField("net", T.DecimalType(38, 2)), T.StructField("lines", T.LongType()),
+    T.StructField("net_lines", T.LongType())])
+
+
+def contributing(lines: DataFrame) -> DataFrame:
+    """Lines with the month they report in, their net amount, and whether
+    they count (both exclusion flags false and a real calendar date)."""
+    cal = bounded(date_key_months(lines.sparkSession).select(
+        "date_key", F.col("month").alias("_month")))
+    out = lines.join(cal, "date_key", "left").withColumn("_net", line_net())
+    counts = (~F.col("is_intercompany") & ~F.col("is_test_data") & F.col("_month").isNotNull())
+    return out.withColumn("_counts", F.coalesce(counts, F.lit(False)))
+
+
+def _python(dtype: T.DataType):
+    """Converter from a pandas cell to the plain Python value of ``dtype``
+    (pandas carries NULL integers as NaN and timestamps as Timestamp)."""
+    def convert(v):
+        if v is None or (not isinstance(v, (str, bytes)) and pd.isna(v)):
+            return None
+        if isinstance(dtype, (T.IntegerType, T.LongType)):
+            return int(v)
+        if isinstance(dtype, T.BooleanType):
+            return bool(v)
+        if isinstance(v, pd.Timestamp):
+            return v.to_pydatetime()
+        return v
+    return convert
+
+
+CONVERTERS = [_python(f.dataType) for f in STATE_SCHEMA.fields]
+STATE_COLUMNS = STATE_SCHEMA.fieldNames()
+DELTA_COLUMNS = DELTA_SCHEMA.fieldNames()
+
+
+def _order_key(values: tuple) -> tuple:
+    return tuple((0,) if v is None else (1, v) for v in values)
+
+
+def _contribution(row: tuple, sign: int) -> tuple | None:
+    division_id = row[VERSION_ORDER.index("division_id")]
+    month, net, counts = row[-3], row[-2], row[-1]
+    if not counts:
         return None
-
-
-class MonthlyRevenueState:
-    """The two tables a stream maintains below ``state_dir``."""
-
-    def __init__(self, state_dir: str, buckets: int = 64):
-        self.lines_path = f"{state_dir}/current_lines"
+    amount = Decimal(0) if net is None else Decimal(net)
+    return (division_id, month, amount * sign, sign, sign if net is not None else 0)
+
+
+def keep_current_version(key: tuple, batches: Iterator[pd.DataFrame],
+                         state: GroupState) -> Iterator[pd.DataFrame]:
+    """For one transaction id: pick the batch's best version, compare it
+    with the stored one, and emit the signed change of its contribution."""
+    best, best_key = None, None
+    for pdf in batches:
+        for raw in zip(*[pdf[c].tolist() for c in STATE_COLUMNS]):
+            row = tuple(conv(v) for conv, v in zip(CONVERTERS, raw))
+            k = _order_key(row[:len(VERSION_ORDER)])
+            if best is None or k > best_key:
+                best, best_key = row, k
+    out = []
+    if state.exists:
+        old = tuple(state.get)
+        if best_key <= _order_key(old[:len(VERSION_ORDER)]):
+            return
+        out.append(_contribution(old, -1))
+    out.append(_contribution(best, 1))
+    state.update(best)
+    rows = [r for r in out if r is not None]
+    if rows:
+        yield pd.DataFrame(dict(zip(DELTA_COLUMNS, map(list, zip(*rows)))))
+
+
+def revenue_deltas(lines: DataFrame) -> DataFrame:
+    """Signed (division_id, month) changes from a stream of invoice lines."""
+    return (contributing(lines).groupBy("transaction_id")
+            .applyInPandasWithState(keep_current_version, DELTA_SCHEMA, STATE_SCHEMA,
+                                    "append", GroupStateTimeout.NoTimeout))
+
+
+class MonthlyRevenueTotals:
+    """The per-batch deltas a stream stores below ``state_dir``."""
+
+    def __init__(self, state_dir: str):
         self.deltas_path = f"{state_dir}/monthly_deltas"
-        self.commits_path = f"{state_dir}/committed_batches"
-        self.buckets = buckets
-
-    def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        done = _read_or_none(spark, self.commits_path)
-        return done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = latest_lines(batch).withColumn(BUCKET, bucket_of(self.buckets))
-        new = new.checkpoint(eager=True)
-        current = _read_or_none(spark, self.lines_path)
-        if current is not None:
-            current = current.join(new.select(BUCKET).distinct(), BUCKET, "left_semi")
-        if not self.committed(spark, batch_id):
-            self._write_delta(spark, new, current, batch_id)
-        merged = latest_lines(new.drop(BUCKET) if current is None
-                              else current.drop(BUCKET).unionByName(new.drop(BUCKET)))
-        merged = merged.withColumn(BUCKET, bucket_of(self.buckets)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.lines_path))
-
-    def _write_delta(self, spark: SparkSession, new: DataFrame, current: DataFrame | None,
-                     batch_id: int) -> None:
-        cols = schemas.FACT_REVENUE.fieldNames()
-        if current is None:
-            winners, old = new.select(*cols), None
-        else:
-            # Add the winning version of every line in the batch and take
-            # back its previous version; an unchanged line cancels out.
-            old = current.join(new.select("transaction_id"), "transaction_id",
-                               "left_semi").select(*cols)
-            winners = latest_lines(old.unionByName(new.select(*cols)))
-        parts = contributions(winners, 1)
-        if old is not None:
-            parts = parts.unionByName(contributions(old, -1))
-        delta = parts.groupBy("division_id", "month").agg(
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy("division_id", "month").agg(
             F.sum("net").alias("net"), F.sum("lines").alias("lines"),
             F.sum("net_lines").alias("net_lines"))
         replace_partition(delta, self.deltas_path, "batch_id", batch_id)
-        marker = spark.createDataFrame([(batch_id,)], "batch_id BIGINT")
-        replace_partition(marker.withColumn("done", F.lit(True)), self.commits_path,
-                          "batch_id", batch_id)
 
     def monthly(self, spark: SparkSession) -> DataFrame:
         """Current totals: division_id, month, net_revenue, line_count."""
-        committed = spark.read.parquet(self.commits_path).select("batch_id")
-        d = spark.read.parquet(self.deltas_path).join(committed, "batch_id", "left_semi")
+        stored = T.StructType([*DELTA_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+        d = spark.read.schema(stored).parquet(self.deltas_path)
         agg = d.groupBy("division_id", "month").agg(
             F.sum("net").alias("_net"), F.sum("lines").alias("line_count"),
             F.sum("net_lines").alias("_n"))
@@ -114,32 +155,32 @@ class MonthlyRevenueState:
 
 def start_revenue_monthly(spark: SparkSession, source_dir: str, state_dir: str,
                           checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Start the stream over the Parquet loads in ``source_dir``."""
-    state = MonthlyRevenueState(state_dir)
+    """Start the stream over the Parquet loads in ``source_dir``, processing
+    everything available now (resuming from the checkpoint)."""
+    totals = MonthlyRevenueTotals(state_dir)
     stream = (spark.readStream.schema(schemas.FACT_REVENUE)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    return (stream.writeStream.foreachBatch(lambda df, bid: state.apply(df, bid))
+    return (revenue_deltas(stream).writeStream
+            .foreachBatch(lambda df, batch_id: totals.store(df, batch_id))
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def run_revenue_monthly(spark: SparkSession, source_dir: str, state_dir: str,
                         checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Process every load available now (resuming from the checkpoint) and
-    return the current monthly totals."""
+    """Process every load available now and return the current monthly totals."""
     query = start_revenue_monthly(spark, source_dir, state_dir, checkpoint_dir, files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return MonthlyRevenueState(state_dir).monthly(spark)
+    return MonthlyRevenueTotals(state_dir).monthly(spark)
 
 
 def batch_revenue_monthly(fact: DataFrame) -> DataFrame:
     """The same totals computed once in batch (the stream's law)."""
-    cur = latest_lines(fact)
-    c = contributions(cur, 1)
-    agg = c.groupBy("division_id", "month").agg(
-        F.sum("net").alias("_net"), F.sum("lines").alias("line_count"),
-        F.sum("net_lines").alias("_n"))
+    cur = contributing(latest_lines(fact)).where("_counts")
+    agg = cur.groupBy("division_id", F.col("_month").alias("month")).agg(
+        F.sum("_net").alias("_s"), F.count(F.lit(1)).alias("line_count"),
+        F.count("_net").alias("_n"))
     return agg.select("division_id", "month",
-                      F.when(F.col("_n") > 0, money("_net")).alias("net_revenue"),
+                      F.when(F.col("_n") > 0, money("_s")).alias("net_revenue"),
                       F.col("line_count").cast("bigint"))
