@@ -21,8 +21,6 @@ from kpistar.functions.calendar import month_index
 from kpistar.functions.money import change_pct, margin_pct, money, ratio
 from kpistar.functions.status import direction, opex_variance_status
 from kpistar.operators import bridge, opex, quality, revenue
-from kpistar.operators.context import FilterContext
-from kpistar.operators.measures import evaluate_measures
 from kpistar.operators.opex import with_measure_variance
 from kpistar.sources.star import Star
 
@@ -76,26 +74,42 @@ def _position(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 # -- Executive summary ---------------------------------------------------------------
 
 def executive_cards(base: ReportBase, m: dt.date) -> DataFrame:
-    """One row of summary cards for month ``m``."""
-    names = ["m_net_revenue", "m_net_revenue_py", "m_revenue_yoy_pct", "m_gross_margin_pct",
-             "m_gross_margin_yoy_pp", "m_net_revenue_ytd", "m_net_revenue_r12m",
-             "m_opex_variance", "m_opex_variance_pct", "m_opex_variance_status"]
-    ctx = FilterContext(month_from=m, month_to=m)
-    e = evaluate_measures(base.star, names, [], ctx, complete_months=True,
-                          rows={"revenue": base.revenue, "opex": base.opex})
-    return e.select(
-        _lit(m).alias("month"),
-        F.col("m_net_revenue").alias("net_revenue"), F.col("m_net_revenue_py").alias("net_revenue_py"),
-        F.col("m_revenue_yoy_pct").alias("revenue_yoy_pct"),
-        F.col("m_gross_margin_pct").alias("gross_margin_pct"),
-        F.col("m_gross_margin_yoy_pp").alias("gross_margin_yoy_pp"),
-        F.col("m_net_revenue_ytd").alias("net_revenue_ytd"),
-        F.col("m_net_revenue_r12m").alias("net_revenue_r12m"),
-        F.col("m_opex_variance").alias("opex_variance"),
-        F.col("m_opex_variance_pct").alias("opex_variance_pct"),
-        F.col("m_opex_variance_status").alias("opex_status"),
-        direction(F.col("m_revenue_yoy_pct")).alias("revenue_direction"),
-        direction(F.col("m_gross_margin_yoy_pp")).alias("margin_direction"))
+    """One row of summary cards for month ``m``.
+
+    Every card is a conditional sum over the monthly bases (month m, m-12,
+    the fiscal year to date, the trailing twelve months), so the cards come
+    from one aggregate of each base; ratios are recomputed from those sums.
+    """
+    py_m, r12_first = _months_back(m, 12), _months_back(m, 11)
+    fy_first = dt.date(m.year if m.month >= 7 else m.year - 1, 7, 1)
+    month = F.col("month")
+
+    def in_month(x: dt.date, col: str) -> Column:
+        return F.sum(F.when(month == _lit(x), F.col(col)))
+
+    def between(lo: dt.date, col: str) -> Column:
+        return F.sum(F.when(month.between(_lit(lo), _lit(m)), F.col(col)))
+
+    rev = base.revenue.where(month.between(_lit(min(py_m, fy_first)), _lit(m))).agg(
+        money(in_month(m, "net_revenue")).alias("net_revenue"),
+        money(in_month(m, "cogs")).alias("_cogs"),
+        money(in_month(py_m, "net_revenue")).alias("net_revenue_py"),
+        money(in_month(py_m, "cogs")).alias("_cogs_py"),
+        money(between(fy_first, "net_revenue")).alias("net_revenue_ytd"),
+        money(between(r12_first, "net_revenue")).alias("net_revenue_r12m"))
+    opx = base.opex.where(month == _lit(m)).agg(
+        money(F.sum("actual_opex")).alias("_actual"), money(F.sum("budget_opex")).alias("_budget"))
+    cards = with_measure_variance(rev.crossJoin(opx), "_actual", "_budget",  # two one-row totals
+                                  "opex_variance", "opex_variance_pct")
+    yoy = change_pct("net_revenue", "net_revenue_py")
+    margin = margin_pct("net_revenue", "_cogs")
+    yoy_pp = (margin - margin_pct("net_revenue_py", "_cogs_py")) * 100
+    return cards.select(
+        _lit(m).alias("month"), "net_revenue", "net_revenue_py", yoy.alias("revenue_yoy_pct"),
+        margin.alias("gross_margin_pct"), yoy_pp.alias("gross_margin_yoy_pp"),
+        "net_revenue_ytd", "net_revenue_r12m", "opex_variance", "opex_variance_pct",
+        opex_variance_status(F.col("opex_variance_pct")).alias("opex_status"),
+        direction(yoy).alias("revenue_direction"), direction(yoy_pp).alias("margin_direction"))
 
 
 def company_monthly(base: ReportBase) -> DataFrame:
