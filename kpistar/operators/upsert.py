@@ -1,12 +1,20 @@
 """The current revenue table: one row per transaction id, latest load wins.
 
-The table is stored partitioned by a hash bucket of transaction_id.  A
-merge reads only the buckets its load touches, merges them with the load
-(see ``adjustments.latest_lines``), checkpoints the result to cut the
-lineage to the files it is about to replace, and rewrites exactly those
-buckets with dynamic partition overwrite.  Because the merge is
-idempotent, rerunning a load -- or resuming after a stop part-way through
-a commit -- never loses or doubles a line.
+The table is stored partitioned by invoice month (``date_key`` div 100, -1
+when the key is NULL).  Re-sent and late lines belong to recent or known
+months, so a load touches few partitions.  A merge:
+
+1. reduces the load to the latest version of each of its transaction ids;
+2. finds the partitions holding an earlier version of those ids (a scan of
+   the transaction-id column only; the partition column comes free from
+   the folder names), which catches a line whose invoice date moved;
+3. reads just the touched partitions, merges them with the load (see
+   ``adjustments.latest_lines``), checkpoints the result to cut the lineage
+   to the files it is about to replace, and rewrites exactly those
+   partitions with dynamic partition overwrite.
+
+The merge is idempotent, so rerunning a load -- or resuming after a stop
+part-way through a commit -- never loses or doubles a line.
 """
 
 from __future__ import annotations
@@ -15,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from kpistar.operators.adjustments import merge_loads
+from kpistar.operators.adjustments import latest_lines
+from kpistar.session import shared_dir
 from kpistar.sources import schemas
 
-BUCKET = "_bucket"
+PART = "_invoice_month"
 
 
-def bucket_of(buckets: int):
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
+def invoice_month_key():
+    return F.coalesce(F.floor(F.col("date_key") / 100).cast("int"), F.lit(-1))
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -32,18 +41,25 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
         return None
 
 
-def upsert_revenue_lines(spark: SparkSession, load: DataFrame, table_path: str,
-                         buckets: int = 64) -> DataFrame:
+def upsert_revenue_lines(spark: SparkSession, load: DataFrame, table_path: str) -> DataFrame:
     """Merge ``load`` into the current revenue table at ``table_path``."""
-    keyed = load.withColumn(BUCKET, bucket_of(buckets))
+    shared_dir(spark)
+    incoming = latest_lines(load).withColumn(PART, invoice_month_key()).checkpoint(eager=True)
     current = read_current(spark, table_path)
-    if current is not None:
-        touched = keyed.select(BUCKET).distinct()
-        current = current.join(touched, BUCKET, "left_semi").drop(BUCKET)
-    merged = merge_loads(current, keyed.drop(BUCKET)).withColumn(BUCKET, bucket_of(buckets))
+    if current is None:
+        merged = incoming
+    else:
+        earlier = (current.select("transaction_id", PART)
+                   .join(incoming.select("transaction_id"), "transaction_id", "left_semi")
+                   .select(PART))
+        # The distinct partition keys of one load: a few invoice months.
+        touched = [r[0] for r in incoming.select(PART).union(earlier).distinct().collect()]
+        kept = current.where(F.col(PART).isin(touched)).drop(PART)
+        merged = latest_lines(kept.unionByName(incoming.drop(PART))).withColumn(
+            PART, invoice_month_key())
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table_path))
+     .partitionBy(PART).parquet(table_path))
     return current_revenue(spark, table_path)
 
 

@@ -216,3 +216,19 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, out_dir):
 
 def test_schemas_are_nullable():
     assert all(f.nullable for s in schemas.STAR_TABLES.values() for f in s.fields)
+
+
+def test_upsert_rewrites_only_touched_months(spark, out_dir):
+    t0, t1 = dt.datetime(2025, 1, 1, 5), dt.datetime(2025, 3, 5, 5)
+    first = make_star(spark, [rev("A", "DIV01", "PROD01", "CUST001", "USD", 20250110, 10, 0, 0, 1, 1, loaded=t0),
+                              rev("B", "DIV01", "PROD01", "CUST001", "USD", 20250210, 20, 0, 0, 1, 1, loaded=t0),
+                              rev("C", "DIV01", "PROD01", "CUST001", "USD", 20241210, 30, 0, 0, 1, 1, loaded=t0)])
+    # "A" is re-sent with a corrected invoice date in March.
+    second = make_star(spark, [rev("A", "DIV01", "PROD01", "CUST001", "USD", 20250305, 10, 0, 0, 1, 1, loaded=t1)])
+    path = f"{out_dir}/current"
+    upsert_revenue_lines(spark, first.fact_revenue, path)
+    december = sorted(os.listdir(f"{path}/_invoice_month=202412"))
+    upsert_revenue_lines(spark, second.fact_revenue, path)
+    assert sorted(os.listdir(f"{path}/_invoice_month=202412")) == december
+    cur = {r["transaction_id"]: r["date_key"] for r in spark.read.parquet(path).collect()}
+    assert cur == {"A": 20250305, "B": 20250210, "C": 20241210}
