@@ -11,7 +11,9 @@ months, so a load touches few partitions.  A merge:
 3. reads just the touched partitions, merges them with the load (see
    ``adjustments.latest_lines``), checkpoints the result to cut the lineage
    to the files it is about to replace, and rewrites exactly those
-   partitions with dynamic partition overwrite.
+   partitions with dynamic partition overwrite.  Each touched partition
+   also gets one marker row, so a month left empty by a moved line is
+   rewritten (emptied) too; readers skip the markers.
 
 The merge is idempotent, so rerunning a load -- or resuming after a stop
 part-way through a commit -- never loses or doubles a line.
@@ -28,6 +30,7 @@ from kpistar.session import shared_dir
 from kpistar.sources import schemas
 
 PART = "_invoice_month"
+MARKER = "_marker"
 
 
 def invoice_month_key():
@@ -35,10 +38,12 @@ def invoice_month_key():
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The stored table, or None before the first merge."""
     try:
-        return spark.read.parquet(table_path)
+        df = spark.read.parquet(table_path)
     except AnalysisException:
         return None
+    return df if MARKER in df.columns else df.withColumn(MARKER, F.lit(False))
 
 
 def upsert_revenue_lines(spark: SparkSession, load: DataFrame, table_path: str) -> DataFrame:
@@ -47,22 +52,28 @@ def upsert_revenue_lines(spark: SparkSession, load: DataFrame, table_path: str)
     incoming = latest_lines(load).withColumn(PART, invoice_month_key()).checkpoint(eager=True)
     current = read_current(spark, table_path)
     if current is None:
-        merged = incoming
+        merged, earlier = incoming, None
     else:
+        current = current.where(~F.col(MARKER))
         earlier = (current.select("transaction_id", PART)
                    .join(incoming.select("transaction_id"), "transaction_id", "left_semi")
                    .select(PART))
-        # The distinct partition keys of one load: a few invoice months.
-        touched = [r[0] for r in incoming.select(PART).union(earlier).distinct().collect()]
-        kept = current.where(F.col(PART).isin(touched)).drop(PART)
+    parts = incoming.select(PART) if earlier is None else incoming.select(PART).union(earlier)
+    # The distinct partition keys of one load: a few invoice months.
+    touched = [r[0] for r in parts.distinct().collect()]
+    if current is not None:
+        kept = current.where(F.col(PART).isin(touched)).drop(PART, MARKER)
         merged = latest_lines(kept.unionByName(incoming.drop(PART))).withColumn(
             PART, invoice_month_key())
-    merged = merged.checkpoint(eager=True)
+    markers = spark.createDataFrame([(p, True) for p in touched],
+                                    f"{PART} INT, {MARKER} BOOLEAN")
+    merged = (merged.withColumn(MARKER, F.lit(False))
+              .unionByName(markers, allowMissingColumns=True).checkpoint(eager=True))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(table_path))
     return current_revenue(spark, table_path)
 
 
 def current_revenue(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(
+    return read_current(spark, table_path).where(~F.col(MARKER)).select(
         *[F.col(f.name).cast(f.dataType) for f in schemas.FACT_REVENUE.fields])

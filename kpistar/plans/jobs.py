@@ -138,7 +138,7 @@ def opex_variance_with_reforecast(spark: SparkSession, sf_dir: str) -> DataFrame
 def upsert_revenue_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = star_of(spark, sf_dir)
     return upsert.upsert_revenue_lines(spark, s.fact_revenue,
-                                       output_dir(spark, "current_revenue_lines", source_key(sf_dir)))
+                                       output_dir(spark, "current_revenue_by_month", source_key(sf_dir)))
 
 
 # -- Measures ----------------------------------------------------------------------------

@@ -142,7 +142,7 @@ def test_upsert_is_idempotent_and_latest_wins(spark, out_dir):
     upsert_revenue_lines(spark, first.fact_revenue, path)
     upsert_revenue_lines(spark, resend.fact_revenue, path)
     upsert_revenue_lines(spark, first.fact_revenue, path)
-    cur = {r["transaction_id"]: r for r in spark.read.parquet(path).collect()}
+    cur = {r["transaction_id"]: r for r in spark.read.parquet(path).where("NOT _marker").collect()}
     assert set(cur) == {"A", "B", "a"}
     assert cur["A"]["adjustment_amount"] == -2
     both = first.fact_revenue.unionByName(resend.fact_revenue)
@@ -230,5 +230,7 @@ def test_upsert_rewrites_only_touched_months(spark, out_dir):
     december = sorted(os.listdir(f"{path}/_invoice_month=202412"))
     upsert_revenue_lines(spark, second.fact_revenue, path)
     assert sorted(os.listdir(f"{path}/_invoice_month=202412")) == december
-    cur = {r["transaction_id"]: r["date_key"] for r in spark.read.parquet(path).collect()}
+    rows = spark.read.parquet(path).where("NOT _marker").collect()
+    cur = {r["transaction_id"]: r["date_key"] for r in rows}
+    assert len(rows) == 3
     assert cur == {"A": 20250305, "B": 20250210, "C": 20241210}
