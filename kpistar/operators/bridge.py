@@ -53,6 +53,13 @@ def _price(net: Column, units: Column) -> Column:
     return F.when(units == 0, F.lit(0.0)).otherwise(net.cast("double") / units.cast("double"))
 
 
+def unit_economics(cells: DataFrame, net: str = "net_revenue", cogs: str = "cogs",
+                   units: str = "units") -> DataFrame:
+    """Average price and average cost per unit (0 when no units were sold)."""
+    return cells.withColumn("avg_price", _price(F.col(net), F.col(units))).withColumn(
+        "avg_cost", _price(F.col(cogs), F.col(units)))
+
+
 def _series_cells(star: Star) -> DataFrame:
     """Net revenue, cogs, units and returns per division, product line and
     month, partitioned by series (one pass over the fact for every bridge

@@ -302,3 +302,11 @@ def test_strict_reconciliation_flags_empty_month(spark):
     as_of = dt.datetime(2025, 1, 5, 6, 0)
     assert quality.check_reconciliation(star, as_of).count() == 0
     assert quality.check_reconciliation(star, as_of, strict=True).count() == 1
+
+
+def test_unit_economics_zero_units(spark):
+    df = spark.createDataFrame([(D("100.00"), D("40.00"), 4), (D("0.00"), D("0.00"), 0)],
+                               "net_revenue DECIMAL(38,2), cogs DECIMAL(38,2), units BIGINT")
+    rows = bridge.unit_economics(df).orderBy("units").collect()
+    assert (rows[0]["avg_price"], rows[0]["avg_cost"]) == (0.0, 0.0)
+    assert (rows[1]["avg_price"], rows[1]["avg_cost"]) == (25.0, 10.0)
