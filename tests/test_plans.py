@@ -40,3 +40,19 @@ def test_fact_is_aggregated_before_the_dimension_joins(star):
     lines = p.splitlines()
     partial = [i for i, line in enumerate(lines) if "HashAggregate" in line and "partial_sum" in line]
     assert partial, "expected a partial aggregation of the fact"
+
+
+def final_plan(df) -> str:
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("name", ["revenue_by_division", "margin_bridge", "period_bridge_mom",
+                                  "five_way_bridge", "orphan_counts", "check_reconciliation",
+                                  "revenue_trend_13m", "margin_trend_top5", "executive_cards",
+                                  "top_customers", "segment_revenue"])
+def test_revenue_fact_is_scanned_once(spark, data_dir, name):
+    from kpistar.plans import jobs
+    p = final_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert p.count("fact_revenue.parquet") == 1, p
