@@ -41,29 +41,47 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+# Stored schemas already checked in this application, by table path.  A
+# checked table is read with its stored schema given, so later reads skip
+# inferring it from the Parquet footers.
+_CHECKED: dict[tuple[str, str], T.StructType] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str, name: str,
+                   declared: T.StructType) -> T.StructType:
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED:
+        stored = {f.name: f for f in spark.read.parquet(path).schema.fields}
+        problems = []
+        for field in declared.fields:
+            if field.name not in stored:
+                problems.append(f"missing column {field.name}")
+            elif not _readable(stored[field.name].dataType, field.dataType):
+                problems.append(f"column {field.name} is "
+                                f"{stored[field.name].dataType.simpleString()}, "
+                                f"declared {field.dataType.simpleString()}")
+        if problems:
+            raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+        _CHECKED[key] = T.StructType([stored[f.name] for f in declared.fields])
+    return _CHECKED[key]
+
+
 def read_table(spark: SparkSession, location: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table with its declared schema, failing on a mismatch.
 
     The stored schema comes from the Parquet footers (no data is read to
-    infer it); only the declared columns are projected, so Catalyst prunes
-    the scan further to the columns a job uses.
+    infer it) and is checked once per application; only the declared
+    columns are read, cast to their declared types, and Catalyst prunes the
+    scan further to the columns a job uses.
     """
     declared = schema if schema is not None else schemas.STAR_TABLES[name]
-    df = spark.read.parquet(table_path(location, name))
-    stored = {f.name: f.dataType for f in df.schema.fields}
-    problems = []
-    for field in declared.fields:
-        if field.name not in stored:
-            problems.append(f"missing column {field.name}")
-        elif not _readable(stored[field.name], field.dataType):
-            problems.append(f"column {field.name} is {stored[field.name].simpleString()}, "
-                            f"declared {field.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name)
-                      if stored[f.name] != f.dataType else F.col(f.name)
-                      for f in declared.fields])
+    path = table_path(location, name)
+    stored = _stored_schema(spark, path, name, declared)
+    df = spark.read.schema(stored).parquet(path)
+    return df.select([F.col(f.name).cast(d.dataType).alias(f.name)
+                      if f.dataType != d.dataType else F.col(f.name)
+                      for f, d in zip(stored.fields, declared.fields)])
 
 
 class Star:
