@@ -234,3 +234,25 @@ def test_upsert_rewrites_only_touched_months(spark, out_dir):
     cur = {r["transaction_id"]: r["date_key"] for r in rows}
     assert len(rows) == 3
     assert cur == {"A": 20250305, "B": 20250210, "C": 20241210}
+
+
+def test_run_validation_checks_counts_each_check(spark, data_dir, out_dir):
+    from kpistar.operators import quality
+    s = load_star(spark, f"{data_dir}/odd")
+    as_of = dt.datetime(2024, 7, 1, 6, 0)
+    res = {r["name"]: r for r in checks.run_validation_checks(s, as_of, f"{out_dir}/log").collect()}
+    expected = {
+        "check_row_counts": quality.check_row_counts(s, as_of).count(),
+        "check_orphans": quality.check_orphans(s).count(),
+        "check_required_nulls": quality.check_required_nulls(s).count(),
+        "check_reconciliation": quality.check_reconciliation(s, as_of).count(),
+        "check_duplicates": quality.check_duplicates(s.fact_revenue).count(),
+        "check_budget_completeness": quality.check_budget_completeness(s, as_of).count(),
+        "check_freshness": quality.check_freshness(s, as_of).count(),
+    }
+    assert list(res) == list(expected)
+    for name, n in expected.items():
+        assert res[name]["row_count"] == n and res[name]["passed"] == (n == 0)
+        assert (res[name]["detail"] == "clean") == (n == 0)
+    logged = spark.read.parquet(f"{out_dir}/log")
+    assert logged.count() == 7 and logged.select("run_time").distinct().count() == 1
