@@ -39,6 +39,14 @@ def fiscal_quarter_start(d: Column, fy_end_month: int = FISCAL_YEAR_END_MONTH) -
     return F.add_months(F.trunc(_shifted(d, fy_end_month), "quarter"), fy_end_month - 12)
 
 
+def wall_time(value: _dt.datetime | None) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time, independent of the
+    session and Python time zones (built from its ISO text)."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_index(d: Column) -> Column:
     """Months since year 0, so calendar month arithmetic is integer arithmetic."""
     return F.year(d) * 12 + F.month(d) - 1

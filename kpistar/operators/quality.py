@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpistar.config import DEFAULT_THRESHOLDS
-from kpistar.functions.calendar import date_of_key, fiscal_month, fiscal_year
+from kpistar.functions.calendar import date_of_key, fiscal_month, fiscal_year, wall_time
 from kpistar.functions.money import line_net, money, ratio
 from kpistar.operators.dims import with_month
 from kpistar.operators.revenue import governed, revenue_monthly
@@ -41,7 +41,7 @@ REQUIRED_FIELDS = {
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_time(value)
 
 
 def _midnight(as_of: dt.datetime) -> dt.datetime:

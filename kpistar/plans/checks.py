@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpistar.functions.calendar import wall_time
 from kpistar.operators import quality
 from kpistar.operators.quality import loaded_by
 from kpistar.sources.schemas import CHECK_RESULT
@@ -56,7 +57,7 @@ def append_check_log(results: DataFrame, log_path: str, run_key: str,
                      run_time: dt.datetime) -> None:
     """Append results stamped with ``run_time`` to the check log; the log is
     partitioned by run, so rerunning ``run_key`` replaces its rows."""
-    stamped = results.withColumn("run_time", F.lit(run_time).cast("timestamp_ntz"))
+    stamped = results.withColumn("run_time", wall_time(run_time))
     replace_partition(stamped, log_path, "run_key", run_key)
 
 

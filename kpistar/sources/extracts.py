@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpistar.functions.calendar import wall_time
 from kpistar.sources import schemas
 from kpistar.sources.sinks import replace_partition
 
@@ -57,7 +58,7 @@ def read_extract(spark: SparkSession, path: str, table: str,
     fields = EXTRACT_SCHEMAS[table].fieldNames()
     rows = raw.where(F.col(CORRUPT).isNull()).select(*fields)
     if table in STAMPED:
-        rows = rows.withColumn("_loaded_at", F.lit(load_time).cast("timestamp_ntz"))
+        rows = rows.withColumn("_loaded_at", wall_time(load_time))
     n = len(fields)
     line = F.col(CORRUPT)
     n_fields = F.size(F.split(line, ",", -1))
