@@ -47,9 +47,16 @@ def table_path(location: str, name: str) -> str:
 _CHECKED: dict[tuple[str, str], T.StructType] = {}
 
 
+def _application(spark: SparkSession) -> str:
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        return str(id(spark))
+
+
 def _stored_schema(spark: SparkSession, path: str, name: str,
                    declared: T.StructType) -> T.StructType:
-    key = (spark.sparkContext.applicationId, path)
+    key = (_application(spark), path)
     if key not in _CHECKED:
         stored = {f.name: f for f in spark.read.parquet(path).schema.fields}
         problems = []
