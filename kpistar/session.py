@@ -66,9 +66,8 @@ def shared_dir(spark: SparkSession) -> str:
     if ctx_dir:
         return ctx_dir.rstrip("/")
     local = tempfile.mkdtemp(prefix="kpistar-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return _context_checkpoint_dir(spark).rstrip("/")
 
 
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
