@@ -310,3 +310,28 @@ def test_unit_economics_zero_units(spark):
     rows = bridge.unit_economics(df).orderBy("units").collect()
     assert (rows[0]["avg_price"], rows[0]["avg_cost"]) == (0.0, 0.0)
     assert (rows[1]["avg_price"], rows[1]["avg_cost"]) == (25.0, 10.0)
+
+
+def test_opex_rollup_levels_add_up(spark):
+    from helpers import SAMPLE_OPEX
+    star = make_star(spark, opex=SAMPLE_OPEX + [opx("CC003", 20250101, "IT", 5, None)])
+    r = opex.opex_rollup(star).collect()
+    for month in {x["month"] for x in r}:
+        level = {k: [x for x in r if x["month"] == month and x["level"] == k] for k in range(4)}
+        totals = [sum(x["actual_opex"] for x in level[k]) for k in range(4)]
+        assert len(set(totals)) == 1
+        assert len(level[3]) == 1 and level[3][0]["function_area"] is None
+        for dep in level[1]:
+            below = [x for x in level[0] if (x["function_area"], x["department"])
+                     == (dep["function_area"], dep["department"])]
+            assert dep["actual_opex"] == sum(x["actual_opex"] for x in below)
+
+
+def test_qtd_in_the_quarters_last_month_is_the_quarter_total(spark):
+    lines = [rev(f"T{m}", "DIV01", "PROD01", "CUST001", "USD", _month_key(2024, m), 10 * m, 0, 0, 1, 1)
+             for m in (7, 8, 9, 10)]
+    star = make_star(spark, lines)
+    q = rows_by(revenue.revenue_qtd(star), "month")
+    assert q[(dt.date(2024, 9, 1),)]["net_revenue_qtd"] == 70 + 80 + 90
+    assert q[(dt.date(2024, 10, 1),)]["net_revenue_qtd"] == 100
+    assert q[(dt.date(2024, 10, 1),)]["fiscal_quarter"] == 2
