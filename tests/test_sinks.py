@@ -256,3 +256,13 @@ def test_run_validation_checks_counts_each_check(spark, data_dir, out_dir):
         assert (res[name]["detail"] == "clean") == (n == 0)
     logged = spark.read.parquet(f"{out_dir}/log")
     assert logged.count() == 7 and logged.select("run_time").distinct().count() == 1
+
+
+def test_load_counts_ignore_file_splitting(spark, data_dir, out_dir):
+    src = f"{data_dir}/sf0.001"
+    for name in schemas.STAR_TABLES:
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        (df.repartition(4) if name == "fact_revenue" else df).write.parquet(f"{out_dir}/{name}.parquet")
+    a = sorted(table_row_counts(load_star(spark, src)).collect())
+    b = sorted(table_row_counts(load_star(spark, out_dir)).collect())
+    assert a == b and len(a) == 12
