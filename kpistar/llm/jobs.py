@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kpistar.llm import archives, near_documents, packing, quality, tokens
+from kpistar.session import output_dir
+
 
-from kpistar.llm import near_documents, quality
+def _vocabulary(spark: SparkSession, name: str) -> tokens.VocabularyFile:
+    return tokens.VocabularyFile(spark, os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,5 +25,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
-    return near_documents.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"),
-                                          shingle_words=3, similarity_percent=85)
+    return near_documents.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=3, similarity_percent=85)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document with digests of its ids and of what they decode to."""
+    vocabulary = _vocabulary(spark, "byte_bpe_multi_50k.tiktoken")
+    coded = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", tokens.encode(vocabulary, F.col("text")).alias("ids"))
+    coded = coded.withColumn("decoded", tokens.decode(vocabulary, F.col("ids")))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    return packing.pack(spark.read.parquet(f"{folder}/documents.parquet"), _vocabulary(spark, "byte_bpe_50k.json"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to archives, read them back and digest what was read."""
+    index = archives.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), output_dir(spark, "archives", uuid.uuid4().hex))
+    return archives.digest_records(archives.read_records(index))
