@@ -95,20 +95,12 @@ def opex_variance(star: Star, exclude_categories: Iterable[str] = (),
     return with_opex_comparatives(opex_monthly(star, exclude_categories), basis)
 
 
-def cost_center_month(view: DataFrame) -> DataFrame:
-    """Actual, budget and blank-as-zero variance per cost center and month."""
-    agg = view.groupBy("cost_center", "month").agg(
-        money(F.sum("actual_opex")).alias("actual"), money(F.sum("budget_opex")).alias("budget"))
-    return with_measure_variance(agg, "actual", "budget")
-
-
 def with_measure_variance(df: DataFrame, actual: str, budget: str,
                           variance: str = "variance", pct: str = "variance_pct") -> DataFrame:
-    """variance = coalesce(actual, 0) - coalesce(budget, 0), NULL only when
-    both are NULL; pct = variance / budget, NULL when budget is 0 or NULL."""
+    """variance = coalesce(actual, 0) - coalesce(budget, 0); pct = variance /
+    budget, NULL when budget is 0 or NULL."""
     a, b = F.col(actual), F.col(budget)
-    v = F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
-        F.coalesce(a, F.lit(0)) - F.coalesce(b, F.lit(0)))
+    v = F.coalesce(a, F.lit(0)) - F.coalesce(b, F.lit(0))
     return df.withColumn(variance, money(v)).withColumn(pct, ratio(F.col(variance), b))
 
 

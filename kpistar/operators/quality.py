@@ -330,8 +330,8 @@ def check_opex_duplicates(fact: DataFrame) -> DataFrame:
 def check_row_count_range(star: Star, bounds: Iterable[tuple[str, int | None, int | None]]
                           ) -> DataFrame:
     """Listed tables whose row count lies outside [min_rows, max_rows]
-    (a NULL bound is open)."""
-    tables = star.tables()
+    (a NULL bound is open).  Only facts and dimensions can be listed."""
+    tables = {name: df for name, df in star.tables().items() if name.startswith(("fact_", "dim_"))}
     parts = []
     for name, lo, hi in bounds:
         if name not in tables:

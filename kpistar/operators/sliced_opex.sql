@@ -10,8 +10,7 @@ WITH rows_ AS (
       AND CAST(date_trunc('month', r.d) AS DATE) BETWEEN DATE '${month_from}' AND DATE '${month_to}'
     GROUP BY ALL
 ), v AS (
-    SELECT *, CAST(CASE WHEN actual IS NULL AND budget IS NULL THEN NULL
-                        ELSE COALESCE(actual, 0) - COALESCE(budget, 0) END AS DECIMAL(38,2)) AS variance
+    SELECT *, CAST(COALESCE(actual, 0) - COALESCE(budget, 0) AS DECIMAL(38,2)) AS variance
     FROM m
 )
 SELECT cost_center, month, actual, budget, variance,

@@ -33,8 +33,7 @@ WITH lines AS (
       CASE WHEN net_py = 0 THEN NULL ELSE CAST(COALESCE(net, 0) - net_py AS DOUBLE) / CAST(net_py AS DOUBLE) END AS yoy,
       CASE WHEN net = 0 THEN NULL ELSE CAST(net - cogs AS DOUBLE) / CAST(net AS DOUBLE) END AS mg,
       CASE WHEN net_py = 0 THEN NULL ELSE CAST(net_py - cogs_py AS DOUBLE) / CAST(net_py AS DOUBLE) END AS mg_py,
-      CASE WHEN actual IS NULL AND budget IS NULL THEN NULL
-           ELSE COALESCE(actual, 0) - COALESCE(budget, 0) END AS var
+      COALESCE(actual, 0) - COALESCE(budget, 0) AS var
     FROM k
 ), d AS (
     SELECT *, CASE WHEN budget = 0 THEN NULL ELSE CAST(var AS DOUBLE) / CAST(budget AS DOUBLE) END AS var_pct

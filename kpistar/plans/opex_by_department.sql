@@ -11,7 +11,7 @@ WITH ov AS (
 ), g AS (
     SELECT department, SUM(actual_opex) AS actual, SUM(budget_opex) AS budget FROM ov
     WHERE month = DATE '${month}' GROUP BY ALL
-), v AS (SELECT *, CAST(CASE WHEN actual IS NULL AND budget IS NULL THEN NULL ELSE COALESCE(actual, 0) - COALESCE(budget, 0) END AS DECIMAL(38,2)) AS variance FROM g)
+), v AS (SELECT *, CAST(COALESCE(actual, 0) - COALESCE(budget, 0) AS DECIMAL(38,2)) AS variance FROM g)
 SELECT department, actual, budget, variance, CASE WHEN budget = 0 THEN NULL ELSE CAST(variance AS DOUBLE) / CAST(budget AS DOUBLE) END AS variance_pct,
        CAST(RANK() OVER (ORDER BY variance DESC NULLS LAST) AS INTEGER) AS variance_rank
 FROM v

@@ -39,6 +39,7 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return (spark.read.schema(with_raw)
             .option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("columnPruning", False)  # a line is judged by all of its fields, whichever are selected
             .option("columnNameOfCorruptRecord", CORRUPT)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

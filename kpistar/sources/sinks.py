@@ -11,6 +11,8 @@ so readers can trust any partition the manifest names.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,21 @@ from pyspark.sql import functions as F
 def replace_partition(df: DataFrame, path: str, column: str, value,
                       fmt: str = "parquet") -> None:
     """Write ``df`` as the partition ``column=value`` of the table at
-    ``path``, replacing that partition only."""
-    (df.withColumn(column, F.lit(value)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column).format(fmt).save(path))
+    ``path``, replacing that partition only.
+
+    A dynamic overwrite replaces the partitions that it has rows for, so an
+    empty result is written to its partition's own folder.
+    """
+    df = df.persist()  # asked twice: whether it has rows, and for them
+    try:
+        if df.isEmpty():
+            folder = f"{path}/{column}={quote(str(value), safe=' ,;<>|!@$&()+~`')}"
+            df.limit(0).write.mode("overwrite").format(fmt).save(folder)
+        else:
+            (df.withColumn(column, F.lit(value)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(column).format(fmt).save(path))
+    finally:
+        df.unpersist()
 
 
 def read_partition(spark: SparkSession, path: str, column: str, value) -> DataFrame:

@@ -63,33 +63,21 @@ def make_star(spark: SparkSession, revenue=(), opex=(), rates=(), late_returns=(
         revenue_plan=df(plan, schemas.REVENUE_PLAN), gl_revenue=df(gl, schemas.GL_REVENUE))
 
 
-# The finance team's three-month sample extract (January to March 2025).
+# Three months made up for the tests, with round numbers so that results can be worked out by hand.
 SAMPLE_REVENUE = [
-    rev("TXN001", "DIV01", "PROD01", "CUST001", "USD", 20250101, 125000, -2500, 0, 75000, 500),
-    rev("TXN002", "DIV01", "PROD02", "CUST002", "USD", 20250101, 89000, 0, -1000, 52000, 350),
-    rev("TXN003", "DIV02", "PROD01", "CUST003", "EUR", 20250101, 210000, -5000, 0, 130000, 800),
-    rev("TXN004", "DIV02", "PROD03", "CUST004", "USD", 20250115, 67000, 0, 0, 41000, 270),
-    rev("TXN005", "DIV03", "PROD02", "CUST005", "GBP", 20250115, 145000, -3000, -500, 88000, 600),
-    rev("TXN006", "DIV01", "PROD01", "CUST001", "USD", 20250201, 132000, 0, 0, 78000, 520),
-    rev("TXN007", "DIV02", "PROD03", "CUST003", "EUR", 20250201, 71000, -1500, 0, 43000, 280),
-    rev("TXN008", "DIV03", "PROD02", "CUST005", "GBP", 20250201, 151000, 0, -2000, 91000, 620),
-    rev("TXN009", "DIV01", "PROD02", "CUST002", "USD", 20250301, 94000, -1800, 0, 55000, 370),
-    rev("TXN010", "DIV02", "PROD01", "CUST004", "USD", 20250301, 218000, 0, -3000, 135000, 830),
+    rev("A1", "DIV01", "PROD01", "CUST001", "USD", 20250106, 1000, -100, 0, 500, 10),
+    rev("A2", "DIV01", "PROD01", "CUST001", "USD", 20250210, 1200, 0, 0, 600, 12),
+    rev("B1", "DIV02", "PROD02", "CUST002", "EUR", 20250120, 2000, 0, -200, 900, 20),
+    rev("B2", "DIV02", "PROD02", "CUST002", "EUR", 20250224, 2200, -100, 0, 1000, 30),
+    rev("C1", "DIV03", "PROD03", "CUST005", "GBP", 20250303, 500, 0, 0, 100, 5),
 ]
 SAMPLE_OPEX = [
-    opx("CC001", 20250101, "Salaries", 245000, 240000), opx("CC001", 20250101, "Travel", 18000, 15000),
-    opx("CC001", 20250101, "Software", 32000, 30000), opx("CC002", 20250101, "Salaries", 180000, 185000),
-    opx("CC002", 20250101, "Consulting", 45000, 40000), opx("CC003", 20250101, "Salaries", 310000, 300000),
-    opx("CC003", 20250101, "Marketing", 72000, 80000), opx("CC001", 20250201, "Salaries", 247000, 240000),
-    opx("CC001", 20250201, "Travel", 12000, 15000), opx("CC002", 20250201, "Salaries", 182000, 185000),
-    opx("CC002", 20250201, "Consulting", 51000, 40000), opx("CC003", 20250201, "Salaries", 315000, 300000),
-    opx("CC003", 20250201, "Marketing", 68000, 80000),
-]
-SAMPLE_RATES = [
-    fx("EUR/USD", dt.date(2025, 1, 1), "1.0842"), fx("EUR/USD", dt.date(2025, 2, 1), "1.0791"),
-    fx("EUR/USD", dt.date(2025, 3, 1), "1.0865"), fx("GBP/USD", dt.date(2025, 1, 1), "1.2715"),
-    fx("GBP/USD", dt.date(2025, 2, 1), "1.2648"), fx("GBP/USD", dt.date(2025, 3, 1), "1.2690"),
+    opx("CC001", 20250101, "Rent", 100, 80), opx("CC001", 20250101, "Training", 10, 20),
+    opx("CC002", 20250101, "Rent", 200, 200), opx("CC002", 20250201, "Rent", 202, 200),
+    opx("CC003", 20250201, "Rent", 62, 60),
 ]
+SAMPLE_RATES = [fx("EUR/USD", dt.date(2025, 1, 9), "1.10"), fx("EUR/USD", dt.date(2025, 2, 9), "1.20"),
+                fx("GBP/USD", dt.date(2025, 3, 9), "1.25")]
 
 
 def sample_star(spark: SparkSession) -> Star:

@@ -1,4 +1,4 @@
-"""Exact values on the finance team's three-month sample."""
+"""Exact values, worked out by hand, on a small made-up star."""
 
 import datetime as dt
 
@@ -21,21 +21,18 @@ def test_monthly_net_revenue_and_margin(star):
     view = revenue.revenue_by_division(star)
     tot = rows_by(view.groupBy("month").agg(F.sum("net_revenue").alias("net"),
                                             F.sum("cogs").alias("cogs")), "month")
-    assert tot[(JAN,)]["net"] == D("624000.00") and tot[(JAN,)]["cogs"] == D("386000.00")
-    assert tot[(FEB,)]["net"] == D("350500.00") and tot[(FEB,)]["cogs"] == D("212000.00")
-    assert tot[(MAR,)]["net"] == D("307200.00") and tot[(MAR,)]["cogs"] == D("190000.00")
+    assert (tot[(JAN,)]["net"], tot[(JAN,)]["cogs"]) == (D("2700.00"), D("1400.00"))
+    assert (tot[(FEB,)]["net"], tot[(FEB,)]["cogs"]) == (D("3300.00"), D("1600.00"))
+    assert (tot[(MAR,)]["net"], tot[(MAR,)]["cogs"]) == (D("500.00"), D("100.00"))
     e = rows_by(measures.evaluate_measures(star, ["m_gross_margin_pct"], ["month"]), "month")
-    assert e[(JAN,)]["m_gross_margin_pct"] == pytest.approx(0.381410, abs=1e-6)
-    assert e[(FEB,)]["m_gross_margin_pct"] == pytest.approx(0.395150, abs=1e-6)
-    assert e[(MAR,)]["m_gross_margin_pct"] == pytest.approx(0.381510, abs=1e-6)
+    assert e[(JAN,)]["m_gross_margin_pct"] == pytest.approx(13 / 27, abs=1e-6)
+    assert e[(FEB,)]["m_gross_margin_pct"] == pytest.approx(17 / 33, abs=1e-6)
+    assert e[(MAR,)]["m_gross_margin_pct"] == pytest.approx(0.8, abs=1e-6)
 
 
 @pytest.mark.parametrize("div,line,month,rate,volume,mix", [
-    ("Division One", "Line PROD01", FEB, 4423.0769, 4900.0000, 176.9231),
-    ("Division Two", "Line PROD03", FEB, 17.8571, 2481.4815, 0.6614),
-    ("Division Three", "Line PROD02", FEB, 2693.5484, 4716.6667, 89.7849),
-    ("Division One", "Line PROD02", MAR, -783.7838, 5028.5714, -44.7876),
-    ("Division Two", "Line PROD01", MAR, 2228.9157, 7687.5000, 83.5843),
+    ("Division One", "Line PROD01", FEB, 100, 180, 20),     # price 90 to 100, units 10 to 12
+    ("Division Two", "Line PROD02", FEB, -400, 900, -200),  # price 90 to 70, units 20 to 30
 ])
 def test_margin_bridge_rows(star, div, line, month, rate, volume, mix):
     b = rows_by(bridge.margin_bridge(star), "division", "product_line", "month")
@@ -56,12 +53,10 @@ def test_first_row_of_a_series_is_all_mix(star):
 
 
 @pytest.mark.parametrize("cc,month,actual,budget,variance,ratio,status", [
-    ("Center One", JAN, 295000, 285000, 10000, 0.035088, 0),
-    ("Center Two", JAN, 225000, 225000, 0, 0.0, 1),
-    ("Center Three", JAN, 382000, 380000, 2000, 0.005263, 1),
-    ("Center One", FEB, 259000, 255000, 4000, 0.015686, 1),
-    ("Center Two", FEB, 233000, 225000, 8000, 0.035556, 0),
-    ("Center Three", FEB, 383000, 380000, 3000, 0.007895, 1),
+    ("Center One", JAN, 110, 100, 10, 0.1, -1),
+    ("Center Two", JAN, 200, 200, 0, 0.0, 1),
+    ("Center Two", FEB, 202, 200, 2, 0.01, 1),
+    ("Center Three", FEB, 62, 60, 2, 0.033333, 0),
 ])
 def test_opex_measures(star, cc, month, actual, budget, variance, ratio, status):
     e = rows_by(measures.evaluate_measures(star, [
@@ -76,11 +71,10 @@ def test_opex_measures(star, cc, month, actual, budget, variance, ratio, status)
 
 def test_constant_currency_view(star):
     c = rows_by(fx.constant_currency_revenue(star), "division", "month", "currency_code")
-    assert c[("Division Two", JAN, "EUR")]["net_revenue_usd"] == pytest.approx(222261.00)
-    assert c[("Division Two", FEB, "EUR")]["net_revenue_usd"] == pytest.approx(74997.45)
-    assert c[("Division Three", JAN, "GBP")]["net_revenue_usd"] == pytest.approx(179917.25)
-    assert c[("Division Three", FEB, "GBP")]["net_revenue_usd"] == pytest.approx(188455.20)
-    for key in [("Division Two", JAN, "EUR"), ("Division Three", FEB, "GBP")]:
+    assert c[("Division Two", JAN, "EUR")]["net_revenue_usd"] == pytest.approx(1800 * 1.1)
+    assert c[("Division Two", FEB, "EUR")]["net_revenue_usd"] == pytest.approx(2100 * 1.2)
+    assert c[("Division Three", MAR, "GBP")]["net_revenue_usd"] == pytest.approx(500 * 1.25)
+    for key in [("Division Two", JAN, "EUR"), ("Division Three", MAR, "GBP")]:
         assert c[key]["net_revenue_constant_currency"] is None
         assert c[key]["fx_impact"] == 0
     usd = c[("Division One", JAN, "USD")]

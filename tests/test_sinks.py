@@ -7,6 +7,8 @@ import os
 import tempfile
 
 import pytest
+
+from kpistar.sources import sinks
 from pyspark.sql import functions as F
 
 from helpers import SAMPLE_OPEX, SAMPLE_RATES, SAMPLE_REVENUE, make_star, rev
@@ -94,9 +96,9 @@ def test_kpi_snapshot_csv(spark, star, out_dir):
     as_of = dt.datetime(2025, 3, 2, 6, 0)
     rows = reporting.export_kpi_snapshot(star, as_of, out_dir).collect()
     back = spark.read.option("header", True).csv(f"{out_dir}/kpi_snapshot_202502.csv").collect()
-    assert len(back) == len(rows) == 3
+    assert len(back) == len(rows) == 2
     assert [r["division"] for r in back] == sorted(r["division"] for r in back)
-    assert {r["actual_opex_total"] for r in back} == {"875000.00"}
+    assert {r["actual_opex_total"] for r in back} == {"264.00"}
 
 
 def test_dashboard_refresh_stores_every_dataset(spark, star, out_dir):
@@ -266,3 +268,14 @@ def test_load_counts_ignore_file_splitting(spark, data_dir, out_dir):
     a = sorted(table_row_counts(load_star(spark, src)).collect())
     b = sorted(table_row_counts(load_star(spark, out_dir)).collect())
     assert a == b and len(a) == 12
+
+
+def test_an_empty_rerun_replaces_old_rows(spark, tmp_path):
+    path, rows = str(tmp_path / "t"), spark.createDataFrame([(1,)], "x int")
+    sinks.replace_partition(rows.limit(0), path, "run", "r1")
+    assert sinks.read_partition(spark, path, "run", "r1").collect() == []
+    sinks.replace_partition(rows, path, "run", "r1")
+    sinks.replace_partition(rows, path, "run", "r2")
+    sinks.replace_partition(rows.limit(0), path, "run", "r1")
+    assert sinks.read_partition(spark, path, "run", "r1").columns == ["x"]
+    assert [sinks.read_partition(spark, path, "run", r).count() for r in ("r1", "r2")] == [0, 1]
