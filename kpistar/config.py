@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-# The fiscal calendar the reporting views join to: fiscal years FY2021
-# through FY2025 (July to June, named by the ending year).  Invoice dates
-# outside it, or impossible dates such as 20230230, drop out of the views.
+# The default range of the fiscal calendar the reporting views join to:
+# fiscal years FY2021 through FY2025 (July to June, named by the ending year).
+# Invoice dates outside a star's calendar, or impossible dates such as
+# 20230230, drop out of the views; ``load_star`` takes another range.
 CALENDAR_START = _dt.date(2020, 7, 1)
 CALENDAR_END = _dt.date(2025, 6, 30)
 

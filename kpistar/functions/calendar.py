@@ -130,19 +130,6 @@ def fiscal_calendar(spark: SparkSession, start: _dt.date = CALENDAR_START,
     return out.drop("_dow")
 
 
-def month_calendar(spark: SparkSession, start: _dt.date = CALENDAR_START,
-                   end: _dt.date = CALENDAR_END,
-                   fy_end_month: int = FISCAL_YEAR_END_MONTH) -> DataFrame:
-    """One row per calendar month: month, fiscal_year, fiscal_quarter, fiscal_month."""
-    months = spark.range(1).select(F.explode(F.sequence(
-        F.trunc(F.lit(start), "month"), F.trunc(F.lit(end), "month"),
-        F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    m = F.col("month")
-    return months.select(m, fiscal_year(m, fy_end_month).alias("fiscal_year"),
-                         fiscal_quarter(m, fy_end_month).alias("fiscal_quarter"),
-                         fiscal_month(m, fy_end_month).alias("fiscal_month"))
-
-
 def date_key_months(spark: SparkSession, start: _dt.date = CALENDAR_START,
                     end: _dt.date = CALENDAR_END,
                     fy_end_month: int = FISCAL_YEAR_END_MONTH) -> DataFrame:

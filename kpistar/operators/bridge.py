@@ -33,7 +33,7 @@ def revenue_cells(star: Star, grain: list[str], sums: dict[str, str],
     month), with product and division attributes joined after a partial
     aggregation on fact keys."""
     keys = ["division_id", "product_id"] + (["currency_id"] if with_currency else [])
-    lines = dated_lines(star.fact_revenue, [*keys, *sums.values()])
+    lines = dated_lines(star, [*keys, *sums.values()])
     pre = lines.groupBy(*keys, "month").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
     out = (pre.join(star.dim_division.select("division_id", "division", "region"),
                     "division_id")

@@ -8,10 +8,11 @@ currencies and the calendar, so it is broadcast to the revenue side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpistar.config import CALENDAR_END
 from kpistar.functions.money import money
 from kpistar.operators.dims import bounded
 from kpistar.operators.revenue import dated_lines
@@ -43,7 +44,7 @@ def revenue_by_currency(star: Star) -> DataFrame:
 
     No product join, so lines with unknown products still count here.
     """
-    lines = dated_lines(star.fact_revenue, ["division_id", "currency_id", "net_amount"])
+    lines = dated_lines(star, ["division_id", "currency_id", "net_amount"])
     pre = lines.groupBy("division_id", "currency_id", "month").agg(
         F.sum("net_amount").alias("net"))
     div = star.dim_division.select("division_id", "division")
@@ -82,7 +83,7 @@ def constant_currency_revenue(star: Star, base_identity: bool = False,
         (usd - loc * F.coalesce(rate_py, rate)).alias("fx_impact"))
 
 
-def daily_rates(fx: DataFrame, end=CALENDAR_END) -> DataFrame:
+def daily_rates(fx: DataFrame, end: dt.date) -> DataFrame:
     """Rate of each pair on every calendar day, carried forward over days
     without a published rate (weekends, holidays, gaps).
 
@@ -109,13 +110,13 @@ def revenue_at_daily_rates(star: Star, base_currency: str = BASE_CURRENCY) -> Da
     rate join (one rate applies to the whole day), so the as-of lookup is an
     equi-join of day totals to a broadcast pair x day table.
     """
-    lines = dated_lines(star.fact_revenue, ["division_id", "currency_id", "net_amount"])
+    lines = dated_lines(star, ["division_id", "currency_id", "net_amount"])
     day = (lines.groupBy("division_id", "currency_id", "date_key", "month")
            .agg(F.sum("net_amount").alias("net"),
                 F.count("net_amount").alias("n_lines")))
     div = star.dim_division.select("division_id", "division")
     cur = star.dim_currency.select("currency_id", "currency_code")
-    rates = bounded(daily_rates(star.fact_fx_rates).select(
+    rates = bounded(daily_rates(star.fact_fx_rates, star.calendar[1]).select(
         "currency_pair", F.col("rate_date").alias("_rd"), "rate"))
     d = day.join(div, "division_id").join(cur, "currency_id").withColumn(
         "_date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))

@@ -40,7 +40,7 @@ def opex_monthly(star: Star, exclude_categories: Iterable[str] = ()) -> DataFram
     area and category, summed before the cost-center join."""
     f = governed_opex(star.fact_opex, exclude_categories).select(
         "cost_center_id", "date_key", "expense_category", "actual_amount", "budget_amount")
-    pre = (with_month(f)
+    pre = (with_month(f, star.calendar)
            .groupBy("cost_center_id", "expense_category", "month", "fiscal_year", "fiscal_quarter")
            .agg(F.sum("actual_amount").alias("actual_opex"),
                 F.sum("budget_amount").alias("budget_opex")))

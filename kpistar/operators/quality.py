@@ -223,7 +223,7 @@ def check_budget_completeness(star: Star, as_of: dt.datetime) -> DataFrame:
     that have no budget at all.  See ``check_budget_completeness_strict``.
     """
     f = with_month(star.fact_opex.where(F.col("budget_amount").isNotNull())
-                   .select("cost_center_id", "date_key"))
+                   .select("cost_center_id", "date_key"), star.calendar)
     cc = star.dim_cost_center.select("cost_center_id", "cost_center_name")
     return (f.where(F.col("fiscal_year") == as_of.year).join(cc, "cost_center_id")
             .groupBy("cost_center_name")
@@ -240,7 +240,7 @@ def check_budget_completeness_strict(star: Star, as_of: dt.datetime) -> DataFram
     month_now = F.trunc(day, "month")
     budgeted = (with_month(star.fact_opex
                            .where(~F.col("is_test_data") & F.col("budget_amount").isNotNull())
-                           .select("cost_center_id", "date_key"))
+                           .select("cost_center_id", "date_key"), star.calendar)
                 .where((F.col("fiscal_year") == fy) & (F.col("month") <= month_now))
                 .groupBy("cost_center_id").agg(F.count_distinct("month").alias("_n")))
     cc = star.dim_cost_center.select("cost_center_id", "cost_center_name")

@@ -48,10 +48,10 @@ def governed_lines(fact: DataFrame) -> DataFrame:
     return governed(fact).withColumn("net_amount", line_net())
 
 
-def dated_lines(fact: DataFrame, columns: list[str]) -> DataFrame:
-    """Governed lines on a real calendar date, with month and fiscal period."""
-    lines = governed_lines(fact).select(*dict.fromkeys(["date_key", *columns]))
-    return with_month(lines)
+def dated_lines(star: Star, columns: list[str]) -> DataFrame:
+    """Governed lines on a date of the star's calendar, with month and fiscal period."""
+    lines = governed_lines(star.fact_revenue).select(*dict.fromkeys(["date_key", *columns]))
+    return with_month(lines, star.calendar)
 
 
 _SUMS = {
@@ -74,7 +74,7 @@ def revenue_monthly(star: Star) -> DataFrame:
     Sums gross_revenue, returns, adjustments, net_revenue, cogs and
     units_sold.  NULL attributes group together.
     """
-    lines = dated_lines(star.fact_revenue, ["division_id", "product_id", *_SUMS.values()])
+    lines = dated_lines(star, ["division_id", "product_id", *_SUMS.values()])
     pre = (lines.groupBy("division_id", "product_id", "month", "fiscal_year", "fiscal_quarter")
            .agg(*_sum_all({k: v for k, v in _SUMS.items()})))
     div = star.dim_division.select("division_id", "division", "region")
@@ -172,26 +172,10 @@ def transaction_margin(star: Star) -> DataFrame:
     """
     cols = ["transaction_id", "division_id", "product_id", "customer_id", "currency_id",
             "net_amount", "cogs"]
-    lines = dated_lines(star.fact_revenue, cols)
+    lines = dated_lines(star, cols)
     gp = F.col("net_amount") - F.col("cogs")
     return lines.select(
         "transaction_id", "division_id", "product_id", "customer_id", "currency_id", "month",
         F.col("net_amount").cast("decimal(17,2)").alias("net_amount"), "cogs",
         gp.cast("decimal(18,2)").alias("gross_profit"),
         ratio(gp, "net_amount").alias("margin_pct"))
-
-
-def revenue_lines_monthly(star: Star, keys: list[str], sums: dict[str, str]) -> DataFrame:
-    """Governed, dated lines summed by fact keys and month before any join."""
-    lines = dated_lines(star.fact_revenue, [*keys, *sums.values()])
-    return lines.groupBy(*keys, "month", "fiscal_year", "fiscal_quarter").agg(
-        *[F.sum(c).alias(n) for n, c in sums.items()])
-
-
-def monthly_totals(view: DataFrame, by: list[str], sums: dict[str, str]) -> DataFrame:
-    """Sum view columns by ``by``; money stays DECIMAL(38,2)."""
-    aggs = []
-    for name, c in sums.items():
-        agg = F.sum(c)
-        aggs.append((agg.cast("bigint") if c == "units_sold" else money(agg)).alias(name))
-    return view.groupBy(*by).agg(*aggs)

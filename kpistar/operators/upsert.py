@@ -41,7 +41,9 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The stored table, or None before the first merge."""
     try:
         df = spark.read.parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df if MARKER in df.columns else df.withColumn(MARKER, F.lit(False))
 

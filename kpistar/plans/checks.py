@@ -77,7 +77,7 @@ def warehouse_checks(star: Star, as_of: dt.datetime) -> list[Check]:
 def run_validation_checks(star: Star, as_of: dt.datetime,
                           log_path: str | None = None) -> DataFrame:
     """Run the seven warehouse checks and optionally log the results."""
-    spark = star.fact_revenue.sparkSession
+    spark = star.session
     results = run_checks(spark, warehouse_checks(star, as_of))
     if log_path:
         append_check_log(results, log_path, as_of.strftime("%Y%m%dT%H%M%S"), as_of)
@@ -100,27 +100,33 @@ def _one_if_any(df: DataFrame) -> tuple[int, str | None]:
 
 
 def post_refresh_checks(star: Star, as_of: dt.datetime) -> list[tuple[Check, Callable]]:
-    """The post-refresh script's six checks, each with its row counting."""
-    rev = loaded_by(star.fact_revenue, as_of)
-    s = star.replace(fact_revenue=rev, fact_opex=loaded_by(star.fact_opex, as_of))
-    orphans = quality.orphan_counts(s, ["fact_revenue -> dim_division",
-                                        "fact_revenue -> dim_product"])
+    """The post-refresh script's six checks, each with its row counting.
+
+    Every check builds its own plan when it runs, so a table that cannot be
+    read fails the checks that need it and no others.
+    """
+    def lines() -> DataFrame:
+        return loaded_by(star.fact_revenue, as_of)
 
     def orphan_path(path: str) -> DataFrame:
-        return orphans.where((F.col("join_path") == path) & (F.col("orphan_count") > 0))
+        return quality.orphan_counts(star.replace(fact_revenue=lines()), [path]).where(F.col("orphan_count") > 0)
+
+    def null_amounts() -> DataFrame:
+        return lines().agg(F.count_if(
+            (F.col("gross_amount") + F.col("return_amount") + F.col("adjustment_amount")).isNull()
+        ).alias("n")).where(F.col("n") > 0)
+
+    def stale() -> DataFrame:
+        return quality.check_freshness(star, as_of).where(F.col("table_name") == "fact_revenue")
 
-    null_amounts = rev.agg(F.count_if(
-        (F.col("gross_amount") + F.col("return_amount") + F.col("adjustment_amount")).isNull()
-    ).alias("n")).where(F.col("n") > 0)
-    stale = quality.check_freshness(s, as_of).where(F.col("table_name") == "fact_revenue")
     return [
-        ((SUITE_NAMES[0], lambda: quality.check_empty_load(rev, as_of)), _one_if_any),
+        ((SUITE_NAMES[0], lambda: quality.check_empty_load(lines(), as_of)), _one_if_any),
         ((SUITE_NAMES[1], lambda: orphan_path("fact_revenue -> dim_division")), _one_if_any),
         ((SUITE_NAMES[2], lambda: orphan_path("fact_revenue -> dim_product")), _one_if_any),
-        ((SUITE_NAMES[3], lambda: null_amounts), _one_if_any),
-        ((SUITE_NAMES[4], lambda: quality.duplicate_ids(rev).orderBy("transaction_id")),
+        ((SUITE_NAMES[3], null_amounts), _one_if_any),
+        ((SUITE_NAMES[4], lambda: quality.duplicate_ids(lines()).orderBy("transaction_id")),
          lambda df: summarize(df, cap=5)),
-        ((SUITE_NAMES[5], lambda: stale), _one_if_any),
+        ((SUITE_NAMES[5], stale), _one_if_any),
     ]
 
 
@@ -131,7 +137,7 @@ def validation_suite(star: Star, as_of: dt.datetime, log_path: str | None = None
     One row per check (seq 1-6) with passed, row_count, detail and the
     number of passing checks repeated on every row.
     """
-    spark = star.fact_revenue.sparkSession
+    spark = star.session
     rows = []
     for seq, ((name, fn), count) in enumerate(post_refresh_checks(star, as_of), start=1):
         rows.append((seq, *evaluate(name, fn, count)))

@@ -21,6 +21,7 @@ from kpistar.functions.calendar import month_index
 from kpistar.functions.money import change_pct, margin_pct, money, ratio
 from kpistar.functions.status import direction, opex_variance_status
 from kpistar.operators import bridge, opex, quality, revenue
+from kpistar.operators.dims import within
 from kpistar.operators.opex import with_measure_variance
 from kpistar.sources.star import Star
 
@@ -34,8 +35,10 @@ class ReportBase:
     opex: DataFrame
 
     @classmethod
-    def of(cls, star: Star) -> "ReportBase":
-        return cls(star, revenue.revenue_monthly(star), opex.opex_monthly(star))
+    def of(cls, star: Star, first: dt.date | None = None, last: dt.date | None = None) -> "ReportBase":
+        """Both bases from the month of ``first`` to that of ``last`` (default: all)."""
+        return cls(star, revenue.revenue_monthly(star.replace(fact_revenue=within(star.fact_revenue, first, last))),
+                   opex.opex_monthly(star.replace(fact_opex=within(star.fact_opex, first, last))))
 
     def persist(self) -> "ReportBase":
         """Keep both bases for reuse by many datasets.  They are monthly
@@ -50,7 +53,7 @@ class ReportBase:
         self.opex.unpersist()
 
 
-def _months_back(m: dt.date, n: int) -> dt.date:
+def months_back(m: dt.date, n: int) -> dt.date:
     i = m.year * 12 + m.month - 1 - n
     return dt.date(i // 12, i % 12 + 1, 1)
 
@@ -80,7 +83,7 @@ def executive_cards(base: ReportBase, m: dt.date) -> DataFrame:
     the fiscal year to date, the trailing twelve months), so the cards come
     from one aggregate of each base; ratios are recomputed from those sums.
     """
-    py_m, r12_first = _months_back(m, 12), _months_back(m, 11)
+    py_m, r12_first = months_back(m, 12), months_back(m, 11)
     fy_first = dt.date(m.year if m.month >= 7 else m.year - 1, 7, 1)
     month = F.col("month")
 
@@ -159,7 +162,7 @@ def revenue_trend_13m(base: ReportBase, m: dt.date) -> DataFrame:
     previous month), then summed by month: one pass over the base.
     """
     spark = base.revenue.sparkSession
-    first = _months_back(m, 12)
+    first = months_back(m, 12)
     tot = base.revenue.groupBy("month").agg(F.sum("net_revenue").alias("net"),
                                             F.count(F.lit(1)).alias("n"))
     shifted = tot.select(F.explode(F.array(
@@ -185,7 +188,7 @@ def revenue_trend_13m(base: ReportBase, m: dt.date) -> DataFrame:
 
 def division_ranking(base: ReportBase, m: dt.date) -> DataFrame:
     """Net revenue per division in ``m``, ranked, with prior year."""
-    py_m = _months_back(m, 12)
+    py_m = months_back(m, 12)
     r = base.revenue.where(F.col("month").isin(_lit(m), _lit(py_m)))
     agg = r.groupBy("division").agg(
         F.sum(F.when(F.col("month") == _lit(m), F.col("net_revenue"))).alias("_net"),
@@ -200,7 +203,7 @@ def division_ranking(base: ReportBase, m: dt.date) -> DataFrame:
 
 
 def product_line_trend(base: ReportBase, m: dt.date) -> DataFrame:
-    r = base.revenue.where(F.col("month").between(_lit(_months_back(m, 12)), _lit(m)))
+    r = base.revenue.where(F.col("month").between(_lit(months_back(m, 12)), _lit(m)))
     return r.groupBy("product_line", "month").agg(money(F.sum("net_revenue")).alias("net_revenue"))
 
 
@@ -221,12 +224,12 @@ def division_quarter_matrix(base: ReportBase, m: dt.date) -> DataFrame:
 def _customer_months(star: Star, m: dt.date) -> DataFrame:
     """Governed net revenue per customer in m and m-12 (summed before the
     customer join; partial aggregation absorbs the hot customers)."""
-    py_m = _months_back(m, 12)
+    py_m = months_back(m, 12)
     keys = [(x.year * 10000 + x.month * 100 + 1, x.year * 10000 + x.month * 100 + 31)
             for x in (m, py_m)]
     dk = F.col("date_key")
     fact = star.fact_revenue.where(dk.between(*keys[0]) | dk.between(*keys[1]))
-    lines = revenue.dated_lines(fact, ["customer_id", "net_amount"])
+    lines = revenue.dated_lines(star.replace(fact_revenue=fact), ["customer_id", "net_amount"])
     return (lines.where(F.col("month").isin(_lit(m), _lit(py_m)))
             .groupBy("customer_id").agg(
                 F.sum(F.when(F.col("month") == _lit(m), F.col("net_amount"))).alias("_net"),
@@ -295,7 +298,7 @@ def margin_trend_top5(base: ReportBase, m: dt.date, n: int = 5) -> DataFrame:
     Divisions are first summed per month; the ranking and the pooled sums
     are both taken from that small table.
     """
-    r = base.revenue.where(F.col("month").between(_lit(_months_back(m, 11)), _lit(m)))
+    r = base.revenue.where(F.col("month").between(_lit(months_back(m, 11)), _lit(m)))
     monthly = r.groupBy("division", "month").agg(F.sum("net_revenue").alias("net_revenue"),
                                                  F.sum("cogs").alias("cogs"))
     total = F.sum("net_revenue").over(Window.partitionBy("division"))
@@ -311,7 +314,8 @@ def margin_trend_top5(base: ReportBase, m: dt.date, n: int = 5) -> DataFrame:
 
 def margin_waterfall(base: ReportBase, m: dt.date) -> DataFrame:
     """Company rate, volume and mix totals for ``m``, one row per effect."""
-    b = bridge.margin_bridge(base.star).where(F.col("month") == _lit(m))
+    star = base.star.replace(fact_revenue=within(base.star.fact_revenue, last=m))  # the previous row may be any earlier month
+    b = bridge.margin_bridge(star).where(F.col("month") == _lit(m))
     tot = b.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
                   for c in ("rate_effect", "volume_effect", "mix_effect")])
     steps = [F.struct(F.lit(name).alias("step"), F.lit(i).alias("step_order"),
@@ -356,7 +360,7 @@ def opex_trend(base: ReportBase) -> DataFrame:
 
 def opex_heatmap(base: ReportBase, m: dt.date) -> DataFrame:
     h = _opex_by(base, ["cost_center", "month"],
-                 F.col("month").between(_lit(_months_back(m, 11)), _lit(m)))
+                 F.col("month").between(_lit(months_back(m, 11)), _lit(m)))
     return h.select("cost_center", "month", "variance", "variance_pct")
 
 
@@ -378,7 +382,7 @@ def top_cost_centers_by_abs(base: ReportBase, m: dt.date, n: int = 10) -> DataFr
     c = _opex_by(base, ["cost_center"], F.col("month") == _lit(m)).withColumn(
         "over_5pct", F.coalesce(F.col("variance_pct") > DEFAULT_THRESHOLDS.opex_red, F.lit(False)))
     top = _position(c, [F.abs(F.col("variance")).desc_nulls_last(), F.col("cost_center")], n)
-    spark_rows = (base.opex.where(F.col("month").between(_lit(_months_back(m, 11)), _lit(m)))
+    spark_rows = (base.opex.where(F.col("month").between(_lit(months_back(m, 11)), _lit(m)))
                   .groupBy("cost_center", "month").agg(money(F.sum("actual_opex")).alias("actual"))
                   .groupBy("cost_center").agg(
                       F.array_sort(F.collect_list(F.struct("month", "actual"))).alias("sparkline")))
@@ -389,10 +393,17 @@ def top_cost_centers_by_abs(base: ReportBase, m: dt.date, n: int = 10) -> DataFr
 
 # -- Variance bridge ---------------------------------------------------------------------
 
+def _since_prior_period(star: Star, m: dt.date, compare: str) -> Star:
+    """The revenue that the bridge of ``m`` reads.  Later months stay in: a line
+    discontinued in ``m`` only shows while some month from ``m`` on has revenue."""
+    first = months_back(m, bridge.COMPARE_MONTHS[compare])
+    return star.replace(fact_revenue=within(star.fact_revenue, first))
+
+
 def revenue_waterfall(base: ReportBase, m: dt.date, compare: str = "mom") -> DataFrame:
     """Seven ordered USD steps for ``m``: prior, rate, volume, mix, FX,
     returns, current, with running totals."""
-    cells = bridge.five_way_cells(base.star, compare).where(F.col("month") == _lit(m))
+    cells = bridge.five_way_cells(_since_prior_period(base.star, m, compare), compare).where(F.col("month") == _lit(m))
     steps = ["prior_usd", "rate_effect", "volume_effect", "mix_effect", "fx_effect",
              "returns_effect", "current_usd"]
     tot = cells.agg(*[F.coalesce(F.sum(s), F.lit(0.0)).alias(s) for s in steps])
@@ -407,7 +418,7 @@ def revenue_waterfall(base: ReportBase, m: dt.date, compare: str = "mom") -> Dat
 
 
 def bridge_by_division(base: ReportBase, m: dt.date, compare: str = "mom") -> DataFrame:
-    b = bridge.five_way_bridge(base.star, compare).where(F.col("month") == _lit(m))
+    b = bridge.five_way_bridge(_since_prior_period(base.star, m, compare), compare).where(F.col("month") == _lit(m))
     return b.select("division", "rate_effect", "volume_effect", "mix_effect", "fx_effect",
                     "returns_effect", F.col("total_change").alias("total_variance"))
 

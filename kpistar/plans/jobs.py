@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kpistar.functions.money import money
 from kpistar.operators import (adjustments, bridge, context, fx, measures, opex, quality, revenue,
                                upsert)
+from kpistar.operators.dims import within
 from kpistar.plans import checks, datasets, reporting
 from kpistar.session import output_dir
 from kpistar.sources.star import Star, load_star, table_row_counts
@@ -100,11 +101,11 @@ def five_way_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def restate_late_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = star_of(spark, sf_dir)
-    out = output_dir(spark, "restated_revenue")
+    out = output_dir(spark, "restated_revenue", source_key(sf_dir))
     adjustments.restate_late_returns(s.fact_revenue, s.late_returns).write.mode(
         "overwrite").parquet(out)
     adjustments.unmatched_late_returns(s.fact_revenue, s.late_returns).write.mode(
-        "overwrite").parquet(output_dir(spark, "unmatched_late_returns"))
+        "overwrite").parquet(output_dir(spark, "unmatched_late_returns", source_key(sf_dir)))
     return spark.read.parquet(out)
 
 
@@ -120,7 +121,7 @@ def revenue_by_division_restated(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def apply_budget_reforecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = star_of(spark, sf_dir)
-    out = output_dir(spark, "reforecast_opex")
+    out = output_dir(spark, "reforecast_opex", source_key(sf_dir))
     adjustments.apply_budget_reforecast(s.fact_opex, s.budget_reforecast).write.mode(
         "overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -211,7 +212,8 @@ SLICE = context.FilterContext(
 
 
 def sliced_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    s = context.slice_by_channel(star_of(spark, sf_dir), SLICE.channels)
+    s = star_of(spark, sf_dir)
+    s = context.slice_by_channel(s.replace(fact_revenue=within(s.fact_revenue, SLICE.month_from, SLICE.month_to)), SLICE.channels)
     cells = bridge.revenue_cells(s, ["division", "product_line", "month"],
                                  {"net_revenue": "net_amount", "units": "quantity"})
     cells = context.month_range(context.slice_dimensions(cells, SLICE), SLICE)
@@ -220,8 +222,9 @@ def sliced_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sliced_opex(spark: SparkSession, sf_dir: str) -> DataFrame:
-    rows = context.month_range(context.slice_dimensions(opex.opex_monthly(star_of(spark, sf_dir)),
-                                                        SLICE), SLICE)
+    s = star_of(spark, sf_dir)
+    s = s.replace(fact_opex=within(s.fact_opex, SLICE.month_from, SLICE.month_to))
+    rows = context.month_range(context.slice_dimensions(opex.opex_monthly(s), SLICE), SLICE)
     agg = rows.groupBy("cost_center", "month").agg(money(F.sum("actual_opex")).alias("actual"),
                                                    money(F.sum("budget_opex")).alias("budget"))
     return opex.with_measure_variance(agg, "actual", "budget")
@@ -229,8 +232,8 @@ def sliced_opex(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # -- Checks ----------------------------------------------------------------------------------
 
-def check_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.check_row_counts(star_of(spark, sf_dir), AS_OF)
+def check_row_counts(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return quality.check_row_counts(star_of(spark, sf_dir), as_of)
 
 
 def check_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -241,28 +244,28 @@ def check_required_nulls(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.check_required_nulls(star_of(spark, sf_dir))
 
 
-def check_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.check_reconciliation(star_of(spark, sf_dir), AS_OF)
+def check_reconciliation(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return quality.check_reconciliation(star_of(spark, sf_dir), as_of)
 
 
 def check_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.check_duplicates(star_of(spark, sf_dir).fact_revenue)
 
 
-def check_budget_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.check_budget_completeness(star_of(spark, sf_dir), AS_OF)
+def check_budget_completeness(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return quality.check_budget_completeness(star_of(spark, sf_dir), as_of)
 
 
-def check_budget_completeness_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.check_budget_completeness_strict(star_of(spark, sf_dir), AS_OF)
+def check_budget_completeness_strict(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return quality.check_budget_completeness_strict(star_of(spark, sf_dir), as_of)
 
 
-def check_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.check_freshness(star_of(spark, sf_dir), AS_OF)
+def check_freshness(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return quality.check_freshness(star_of(spark, sf_dir), as_of)
 
 
-def check_empty_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.check_empty_load(star_of(spark, sf_dir).fact_revenue, AS_OF)
+def check_empty_load(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return quality.check_empty_load(star_of(spark, sf_dir).fact_revenue, as_of)
 
 
 def check_null_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -286,105 +289,104 @@ def check_row_count_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.check_row_count_range(star_of(spark, sf_dir), ROW_COUNT_BOUNDS)
 
 
-def run_validation_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return checks.run_validation_checks(star_of(spark, sf_dir), AS_OF,
-                                        output_dir(spark, "check_log"))
+def run_validation_checks(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return checks.run_validation_checks(star_of(spark, sf_dir), as_of,
+                                        output_dir(spark, "check_log", source_key(sf_dir)))
 
 
-def validation_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return checks.validation_suite(star_of(spark, sf_dir), AS_OF,
-                                   output_dir(spark, "post_refresh_check_log"))
+def validation_suite(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return checks.validation_suite(star_of(spark, sf_dir), as_of,
+                                   output_dir(spark, "post_refresh_check_log", source_key(sf_dir)))
 
 
 RUN_ID = 20240701
 
 
-def refresh_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reporting.refresh_audit(star_of(spark, sf_dir), RUN_ID, AS_OF - dt.timedelta(minutes=30),
-                                   AS_OF, output_dir(spark, "refresh_log"))
+def refresh_audit(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF, run_id: int = RUN_ID) -> DataFrame:
+    return reporting.refresh_audit(star_of(spark, sf_dir), run_id, as_of - dt.timedelta(minutes=30),
+                                   as_of, output_dir(spark, "refresh_log", source_key(sf_dir)))
 
 
-def nightly_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reporting.nightly_refresh(star_of(spark, sf_dir), RUN_ID, AS_OF,
-                                     AS_OF - dt.timedelta(minutes=30), AS_OF,
-                                     output_dir(spark, "nightly"))
+def nightly_refresh(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF, run_id: int = RUN_ID) -> DataFrame:
+    return reporting.nightly_refresh(star_of(spark, sf_dir), run_id, as_of,
+                                     as_of - dt.timedelta(minutes=30), as_of,
+                                     output_dir(spark, "nightly", source_key(sf_dir)))
 
 
 def materialize_reporting(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reporting.materialize_reporting(star_of(spark, sf_dir), output_dir(spark, "reporting"),
+    return reporting.materialize_reporting(star_of(spark, sf_dir), output_dir(spark, "reporting", source_key(sf_dir)),
                                            str(RUN_ID))
 
 
-def kpi_snapshot_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reporting.export_kpi_snapshot(star_of(spark, sf_dir), AS_OF,
-                                         output_dir(spark, "snapshots"))
+def kpi_snapshot_export(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return reporting.export_kpi_snapshot(star_of(spark, sf_dir), as_of,
+                                         output_dir(spark, "snapshots", source_key(sf_dir)))
 
 
 # -- Dashboard datasets ----------------------------------------------------------------------
 
-def _base(spark: SparkSession, sf_dir: str) -> datasets.ReportBase:
-    return datasets.ReportBase.of(star_of(spark, sf_dir))
-
-
-def _monthly_dataset(name: str):
-    def job(spark: SparkSession, sf_dir: str) -> DataFrame:
-        return getattr(datasets, name)(_base(spark, sf_dir), REPORT_MONTH)
+def _monthly_dataset(name: str, months_before: int, months_after: int = 0):
+    """The job of one dataset, which reads the months around the report month that it reports on."""
+    def job(spark: SparkSession, sf_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
+        base = datasets.ReportBase.of(star_of(spark, sf_dir), datasets.months_back(month, months_before),
+                                      datasets.months_back(month, -months_after))
+        return getattr(datasets, name)(base, month)
     job.__name__ = name
     job.__doc__ = f"The {name.replace('_', ' ')} dataset for the report month."
     return job
 
 
-executive_cards = _monthly_dataset("executive_cards")
-revenue_ytd_vs_plan = _monthly_dataset("revenue_ytd_vs_plan")
-revenue_trend_13m = _monthly_dataset("revenue_trend_13m")
-division_ranking = _monthly_dataset("division_ranking")
-top_cost_centers_by_pct = _monthly_dataset("top_cost_centers_by_pct")
-product_line_trend = _monthly_dataset("product_line_trend")
-division_quarter_matrix = _monthly_dataset("division_quarter_matrix")
-segment_revenue = _monthly_dataset("segment_revenue")
-top_customers = _monthly_dataset("top_customers")
-margin_summary = _monthly_dataset("margin_summary")
-margin_trend_top5 = _monthly_dataset("margin_trend_top5")
-margin_waterfall = _monthly_dataset("margin_waterfall")
-division_scatter = _monthly_dataset("division_scatter")
-opex_by_department = _monthly_dataset("opex_by_department")
-opex_heatmap = _monthly_dataset("opex_heatmap")
-top_opex_overruns = _monthly_dataset("top_opex_overruns")
-top_cost_centers_by_abs = _monthly_dataset("top_cost_centers_by_abs")
-revenue_waterfall = _monthly_dataset("revenue_waterfall")
-bridge_by_division = _monthly_dataset("bridge_by_division")
+executive_cards = _monthly_dataset("executive_cards", 12)
+revenue_ytd_vs_plan = _monthly_dataset("revenue_ytd_vs_plan", 11)
+revenue_trend_13m = _monthly_dataset("revenue_trend_13m", 24)
+division_ranking = _monthly_dataset("division_ranking", 12)
+top_cost_centers_by_pct = _monthly_dataset("top_cost_centers_by_pct", 0)
+product_line_trend = _monthly_dataset("product_line_trend", 12)
+division_quarter_matrix = _monthly_dataset("division_quarter_matrix", 11, 11)
+segment_revenue = _monthly_dataset("segment_revenue", 12)
+top_customers = _monthly_dataset("top_customers", 12)
+margin_summary = _monthly_dataset("margin_summary", 0)
+margin_trend_top5 = _monthly_dataset("margin_trend_top5", 11)
+margin_waterfall = _monthly_dataset("margin_waterfall", 0)
+division_scatter = _monthly_dataset("division_scatter", 0)
+opex_by_department = _monthly_dataset("opex_by_department", 0)
+opex_heatmap = _monthly_dataset("opex_heatmap", 11)
+top_opex_overruns = _monthly_dataset("top_opex_overruns", 0)
+top_cost_centers_by_abs = _monthly_dataset("top_cost_centers_by_abs", 11)
+revenue_waterfall = _monthly_dataset("revenue_waterfall", 0)
+bridge_by_division = _monthly_dataset("bridge_by_division", 0)
 
 
 def opex_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return datasets.opex_trend(_base(spark, sf_dir))
+    return datasets.opex_trend(datasets.ReportBase.of(star_of(spark, sf_dir)))
 
 
 DRILL_DIVISION = "Oncology North America"
 
 
 def drill_through(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return datasets.drill_through(_base(spark, sf_dir), division=DRILL_DIVISION)
+    return datasets.drill_through(datasets.ReportBase.of(star_of(spark, sf_dir)), division=DRILL_DIVISION)
 
 
-def quality_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.quality_cards(star_of(spark, sf_dir), AS_OF)
+def quality_cards(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return quality.quality_cards(star_of(spark, sf_dir), as_of)
 
 
 def null_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.null_rates(star_of(spark, sf_dir))
 
 
-def daily_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.daily_row_counts(star_of(spark, sf_dir), AS_OF.date())
+def daily_row_counts(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return quality.daily_row_counts(star_of(spark, sf_dir), as_of.date())
 
 
 def orphan_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.orphan_counts(star_of(spark, sf_dir))
 
 
-def refresh_dashboard_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return datasets.refresh_dashboard_datasets(star_of(spark, sf_dir), REPORT_MONTH, AS_OF,
-                                               output_dir(spark, "dashboard"))
+def refresh_dashboard_datasets(spark: SparkSession, sf_dir: str, as_of: dt.datetime = AS_OF, month: dt.date = REPORT_MONTH) -> DataFrame:
+    return datasets.refresh_dashboard_datasets(star_of(spark, sf_dir), month, as_of,
+                                               output_dir(spark, "dashboard", source_key(sf_dir)))
 
 
 # -- Further reports -------------------------------------------------------------------------
@@ -408,6 +410,7 @@ def five_way_bridge_yoy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bridge.five_way_bridge(star_of(spark, sf_dir), "yoy")
 
 
-def revenue_plan_attainment(spark: SparkSession, sf_dir: str) -> DataFrame:
+def revenue_plan_attainment(spark: SparkSession, sf_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
     """Fiscal YTD net revenue against plan per division for the report month."""
-    return datasets.plan_attainment_by_division(_base(spark, sf_dir), REPORT_MONTH)
+    base = datasets.ReportBase.of(star_of(spark, sf_dir), datasets.months_back(month, 11), month)
+    return datasets.plan_attainment_by_division(base, month)

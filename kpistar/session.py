@@ -7,7 +7,6 @@ folder named by ``spark.checkpoint.dir`` for checkpoints and job outputs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -54,8 +53,9 @@ def prepare_session(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session has none (a
-    local test run) is a fresh local folder created and set.
+    Read from ``spark.checkpoint.dir``.  A local session that has none gets a
+    fresh local folder; on a cluster executors could not reach such a folder,
+    so the setting is required there.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -65,6 +65,8 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = _context_checkpoint_dir(spark)
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     local = tempfile.mkdtemp(prefix="kpistar-")
     spark.sparkContext.setCheckpointDir(local)
     return _context_checkpoint_dir(spark).rstrip("/")
@@ -80,12 +82,3 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for job outputs of the entry jobs."""
     return "/".join([shared_dir(spark), "kpistar", *parts])
-
-
-def local_path(path: str) -> str | None:
-    """The local filesystem path behind ``path``, or None when it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -46,13 +46,13 @@ def write_manifest(spark: SparkSession, path: str, run_column: str, run_value,
                    rows: list[tuple[str, int]], name_column: str) -> DataFrame:
     """Record (name, row_count) of every table a run stored, after storing them."""
     manifest = spark.createDataFrame(rows, f"{name_column} STRING, row_count BIGINT")
-    replace_partition(manifest, path, run_column, run_value)
-    return read_partition(spark, path, run_column, run_value)
+    replace_partition(manifest.withColumn("stored_at", F.current_timestamp()), path, run_column, run_value)
+    return read_partition(spark, path, run_column, run_value).drop("stored_at")
 
 
 def latest_partition_value(spark: SparkSession, manifest_path: str, column: str):
-    """The newest run recorded in a manifest (None when there is none)."""
-    row = spark.read.parquet(manifest_path).agg(F.max(column)).first()
+    """The run stored last by a manifest (None when there is none)."""
+    row = spark.read.parquet(manifest_path).agg(F.max_by(column, "stored_at")).first()
     return row[0] if row else None
 
 

@@ -10,10 +10,13 @@ two columns reads two columns.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpistar.config import CALENDAR_END, CALENDAR_START
 from kpistar.sources import schemas
 
 
@@ -41,36 +44,20 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-# Stored schemas already checked in this application, by table path.  A
-# checked table is read with its stored schema given, so later reads skip
-# inferring it from the Parquet footers.
-_CHECKED: dict[tuple[str, str], T.StructType] = {}
-
-
-def _application(spark: SparkSession) -> str:
-    try:
-        return spark.sparkContext.applicationId
-    except Exception:  # Spark Connect sessions expose no SparkContext
-        return str(id(spark))
-
-
 def _stored_schema(spark: SparkSession, path: str, name: str,
                    declared: T.StructType) -> T.StructType:
-    key = (_application(spark), path)
-    if key not in _CHECKED:
-        stored = {f.name: f for f in spark.read.parquet(path).schema.fields}
-        problems = []
-        for field in declared.fields:
-            if field.name not in stored:
-                problems.append(f"missing column {field.name}")
-            elif not _readable(stored[field.name].dataType, field.dataType):
-                problems.append(f"column {field.name} is "
-                                f"{stored[field.name].dataType.simpleString()}, "
-                                f"declared {field.dataType.simpleString()}")
-        if problems:
-            raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-        _CHECKED[key] = T.StructType([stored[f.name] for f in declared.fields])
-    return _CHECKED[key]
+    stored = {f.name: f for f in spark.read.parquet(path).schema.fields}
+    problems = []
+    for field in declared.fields:
+        if field.name not in stored:
+            problems.append(f"missing column {field.name}")
+        elif not _readable(stored[field.name].dataType, field.dataType):
+            problems.append(f"column {field.name} is "
+                            f"{stored[field.name].dataType.simpleString()}, "
+                            f"declared {field.dataType.simpleString()}")
+    if problems:
+        raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+    return T.StructType([stored[f.name] for f in declared.fields])
 
 
 def read_table(spark: SparkSession, location: str, name: str,
@@ -78,7 +65,7 @@ def read_table(spark: SparkSession, location: str, name: str,
     """Read one table with its declared schema, failing on a mismatch.
 
     The stored schema comes from the Parquet footers (no data is read to
-    infer it) and is checked once per application; only the declared
+    infer it) and is checked on every load; only the declared
     columns are read, cast to their declared types, and Catalyst prunes the
     scan further to the columns a job uses.
     """
@@ -96,6 +83,7 @@ class Star:
 
     Built from a location, a table is read (and its schema checked) the
     first time a job uses it; built from DataFrames, it holds them as given.
+    ``calendar`` is the first and last day that the views report.
     """
 
     TABLES = tuple(schemas.STAR_TABLES)
@@ -108,6 +96,7 @@ class Star:
         self._tables: dict[str, DataFrame | None] = dict(tables)
         self._spark: SparkSession | None = None
         self._location: str | None = None
+        self.calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Star":
@@ -115,6 +104,16 @@ class Star:
         star._spark, star._location = spark, location
         return star
 
+    @property
+    def session(self) -> SparkSession:
+        return self._spark or next(df for df in self._tables.values() if df is not None).sparkSession
+
+    def with_calendar(self, first: dt.date, last: dt.date) -> "Star":
+        """The same tables reported over another range of days."""
+        star = self.replace()
+        star.calendar = (first, last)
+        return star
+
     def _get(self, name: str) -> DataFrame | None:
         if name not in self._tables and self._location is not None:
             self._tables[name] = read_table(self._spark, self._location, name)
@@ -135,7 +134,7 @@ class Star:
 
     def replace(self, **changes: DataFrame) -> "Star":
         star = Star(**{**self._tables, **changes})
-        star._spark, star._location = self._spark, self._location
+        star._spark, star._location, star.calendar = self._spark, self._location, self.calendar
         return star
 
     def register_views(self) -> None:
@@ -144,9 +143,14 @@ class Star:
             df.createOrReplaceTempView(name)
 
 
-def load_star(spark: SparkSession, location: str) -> Star:
-    """The twelve tables of the star at ``location``, read on first use."""
-    return Star.at(spark, location)
+def load_star(spark: SparkSession, location: str,
+              calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)) -> Star:
+    """The twelve tables of the star at ``location``, read on first use.
+
+    The views report invoices and expenses from the first to the last day of
+    ``calendar``; give a longer range once there are later ones.
+    """
+    return Star.at(spark, location).with_calendar(*calendar)
 
 
 def table_row_counts(star: Star) -> DataFrame:

@@ -56,3 +56,19 @@ def test_revenue_fact_is_scanned_once(spark, data_dir, name):
     from kpistar.plans import jobs
     p = final_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert p.count("fact_revenue.parquet") == 1, p
+
+
+@pytest.mark.parametrize("name", [
+    "executive_cards", "revenue_ytd_vs_plan", "revenue_trend_13m", "division_ranking", "product_line_trend",
+    "division_quarter_matrix", "margin_summary", "margin_trend_top5", "division_scatter", "revenue_waterfall",
+    "bridge_by_division", "revenue_plan_attainment", "sliced_revenue", "sliced_opex", "top_cost_centers_by_pct",
+    "top_cost_centers_by_abs", "opex_by_department", "opex_heatmap", "top_opex_overruns", "evaluate_measures"])
+def test_reports_of_a_period_skip_other_months_in_the_scan(spark, data_dir, name):
+    from kpistar.plans import jobs
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        p = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in p.splitlines() if "FileScan parquet" in line and "/fact_" in line and "fx_rates" not in line]
+    assert scans and all("GreaterThanOrEqual(date_key," in scan.split("PushedFilters")[1] for scan in scans)
