@@ -14,6 +14,8 @@ from kpistar.llm import jobs, line_dedup, near_documents, packing, quality
 from kpistar.session import output_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: A line of five words or more.
+_FULL_LINE = r"(?<![^\x09-\x0D ])(?:[^\x09-\x0D ]++[\x09\x0B-\x0D ]++){4}[^\x09-\x0D ]"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,8 +24,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that match an earlier one; a document that loses all of its lines is a copy and goes."""
-    cleaned = line_dedup.remove_repeated_lines(docs).where("n_removed = 0 or text != ''")
+    """Take out lines that match an earlier one.
+
+    A document is a copy and goes if it loses most of its text and no line of five
+    words is left.  Texts made of short lines, or written without spaces, stay if
+    most of them is new.
+    """
+    cleaned = line_dedup.remove_repeated_lines(docs.withColumn("n_chars", F.char_length("text").cast("long")))
+    left = F.char_length(F.regexp_replace("text", r"[\x09-\x0D ]+", ""))
+    cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(_FULL_LINE) | (2 * left >= F.col("n_chars")))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 

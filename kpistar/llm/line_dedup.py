@@ -1,6 +1,7 @@
 """Removing lines that repeat or nearly repeat an earlier one.
 
-Equal lines are found by their hashes.  Near matches are an exact set-similarity
+Equal lines are found by their hashes, lines too short for a shingle by that of
+their words.  Near matches are an exact set-similarity
 join over the lines' word shingles: shingles are ordered by rarity, two similar
 lines must then share one among their first few, and length and position rule out
 most that do.  The rest are verified on their full sets.
@@ -26,9 +27,10 @@ COUNTERS = 1 << 18
 FIRST_PARTNERS = 4
 
 
-def _lines(run: W.Run) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of the lines with a shingle: text, position in it, hash, and where their
-    shingles begin among all; then the hashes of the shingles."""
+def _lines(run: W.Run) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of the lines with a word: text, position in it and hash.  Then the indices among
+    them of those with a shingle, where their shingles begin among all, and the
+    hashes of the shingles."""
     breaks = np.flatnonzero(run.data == 10)
     starts = np.union1d(run.bounds[:-1], breaks + 1)
     starts = starts[starts < len(run.data)]
@@ -38,9 +40,23 @@ def _lines(run: W.Run) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     position = np.searchsorted(breaks, starts) - np.searchsorted(breaks, run.bounds[text])
     words = W.find_words(run)
     of_line = words._replace(texts=np.searchsorted(starts, words.starts, side="right") - 1)
-    first, values = W.windows(of_line, W.hash_spans(run, words.starts, words.ends), SHINGLE_WORDS)
-    lines, begin = np.unique(of_line.texts[first], return_index=True)
-    return text[lines], position[lines], W.hash_spans(run, starts[lines], ends[lines]).view(np.int64), np.append(begin, len(values)), values
+    hashes = W.hash_spans(run, words.starts, words.ends)
+    lines, first_word, n_words = np.unique(of_line.texts, return_index=True, return_counts=True)
+    line = W.hash_spans(run, starts[lines], ends[lines])
+    short = n_words < SHINGLE_WORDS
+    line[short] = _word_sequences(hashes, first_word[short], n_words[short])
+    first, values = W.windows(of_line, hashes, SHINGLE_WORDS)
+    begin = np.unique(of_line.texts[first], return_index=True)[1]
+    return text[lines], position[lines], line.view(np.int64), np.flatnonzero(~short), np.append(begin, len(values)), values
+
+
+def _word_sequences(hashes: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of each run of fewer than SHINGLE_WORDS words, whatever white space is between them."""
+    total = np.zeros(len(first), np.uint64)
+    for k in range(SHINGLE_WORDS - 1):
+        more = counts > k
+        total[more] = total[more] * W._BASE + hashes[first[more] + k]
+    return W.mix(total)
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +73,7 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
         for run in W.runs(batch.column(1)):
-            counts += np.bincount((_lines(run)[4] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            counts += np.bincount((_lines(run)[-1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
     cells = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
@@ -76,7 +92,8 @@ def _prefixes(rarity, similarity: float):
         common = np.frombuffer(rarity.value, np.uint8)
         for batch in batches:
             for run in W.runs(batch.column(1)):
-                _, _, line, begin, values = _lines(run)
+                _, _, line, long, begin, values = _lines(run)
+                line = line[long]
                 owner = np.repeat(np.arange(len(line)), np.diff(begin))
                 # A token is the shingle's rarity before 56 bits of its hash, so tokens sort as the lines' shingles should.
                 token = common[(values % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | values >> np.uint64(8)
@@ -96,8 +113,8 @@ def _prefixes(rarity, similarity: float):
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in W.runs(batch.column(1)):
-            _, _, line, begin, values = _lines(run)
-            yield pa.RecordBatch.from_arrays([pa.array(line), pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(values.view(np.int64)))],
+            _, _, line, long, begin, values = _lines(run)
+            yield pa.RecordBatch.from_arrays([pa.array(line[long]), pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(values.view(np.int64)))],
                                              ["line", "shingles"])
 
 
@@ -138,7 +155,7 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
 
     Earlier means a smaller id, or further up in the same text.  Lines match if they
     are equal or share at least ``similarity`` of their five-word shingles; lines of
-    fewer than five words are too common to tell apart and stay.  A text of which
+    fewer than five words match if their words are the same.  Blank lines stay.  A text of which
     nothing is left becomes empty; null stays null.  Rows without an id stay as they
     are; rows that share an id lose the same lines.  An existing n_removed is replaced.
     """

@@ -5,7 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kpistar.llm import line_dedup, near_documents, packing, quality, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, quality int"
@@ -63,9 +65,25 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     line = _words(r, 60)
     near = " ".join([*line[:30], "changed", *line[31:]])
     other = " ".join(_words(r, 60))
-    texts = [None, "", "short\nshort", " ".join(line) + "\nkept a b\n" + other, near + "\n" + other + "\nown words of this text only", " ".join(line)]
+    texts = [None, "", "short\n\n\nshort\nshort one", " ".join(line) + "\nkept a b\n" + other, near + "\n" + other + "\nown words of this text only", " ".join(line)]
     rows = {x.doc_id: (x.text, x.n_removed) for x in line_dedup.remove_repeated_lines(_documents(spark, texts)).collect()}
-    assert rows == {0: (None, 0), 1: ("", 0), 2: ("short\nshort", 0), 3: (texts[3], 0), 4: ("own words of this text only", 2), 5: ("", 1)}
+    assert rows == {0: (None, 0), 1: ("", 0), 2: ("short\n\n\nshort one", 1), 3: (texts[3], 0), 4: ("own words of this text only", 2), 5: ("", 1)}
+
+
+def test_short_lines_match_by_their_words(spark):
+    texts = ["a b\nc d e f", "a  b\nb a\n \nc d e f \na b c", "c d e f"]
+    rows = {x.doc_id: (x.text, x.n_removed) for x in line_dedup.remove_repeated_lines(_documents(spark, texts)).collect()}
+    assert rows == {0: (texts[0], 0), 1: ("b a\n \na b c", 2), 2: ("", 1)}
+
+
+def test_a_copy_goes_with_its_fragments(spark):
+    r = random.Random(6)
+    line = " ".join(_words(r, 30))
+    verses = "\n".join(" ".join(_words(r, 3)) for _ in range(9))
+    texts = [f"{line}\nthe end", f"{line}\nfragment", f"{line}\n\n\n", f"{verses}\nthe end", f"{line}\none two three four five", "", None]
+    docs = _documents(spark, texts).withColumn("n_chars", F.lit(0).cast("long"))
+    rows = {x.doc_id: (x.text, x.n_chars) for x in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert rows == {0: (texts[0], len(texts[0])), 3: (verses, len(verses)), 4: ("one two three four five", 23), 5: ("", 0), 6: (None, None)}
 
 
 def test_measures_and_verdicts(spark):
@@ -92,7 +110,6 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, vocabularies):
     import base64
 
     import tiktoken
-    from pyspark.sql import functions as F
 
     path = f"{vocabularies}/byte_bpe_multi_50k.tiktoken"
     with open(path, "rb") as file:
