@@ -43,6 +43,22 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         (5, "Apache-2.0", "own", "a/b/z.txt"), (6, None, None, None), (7, None, None, None)]
 
 
+def test_licences_are_known_in_other_wordings(spark):
+    # The notices and names are made up for the test.
+    mit = (licenses._TEXTS / "MIT.txt").read_text()
+    header = "\n".join(" * " + x for x in licenses.HEADERS["GPL-2.0"].replace("This program", "Frobnicator").replace(" under", "\nunder").replace("either", "\neither").split("\n"))
+    wanted = [("Released under the MIT License.", "MIT"), ("Qwib is distributed under the MIT license", "MIT"), ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+              ("You may use this work under the Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+              (f"/*\n * Frobnicator, a tool\n *\n{header}\n */\nint main;", "GPL-2.0"), ("Copyright 2001 Jo Doe. All rights reserved.\n\nReleased under the MIT License.", "MIT"),
+              ("The shop lost its license and the permission to sell.", None), ("He had a license from the MIT library in his pocket and all the time in the world", None)]
+    story = "All rights reserved.\n" + "The end of the road and the start of the hill, to the left of the mill or in the wood. " * 20
+    whole = [(story, "Proprietary"), (mit.replace("\n", " ").replace("Software", "Program"), "MIT"),
+             *((("Copyright (c) 2001, Jo Doe\n" + (licenses._TEXTS / f"{x}.txt").read_text()), x) for x in ("BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC"))]
+    files = [(k, f"{k}/x.c", text) for k, (text, _) in enumerate(wanted)] + [(100 + k, f"{100 + k}/COPYING", text) for k, (text, _) in enumerate(whole)]
+    found = licenses.scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string"), licenses.license_templates(spark))
+    assert [x.license for x in found.orderBy("doc_id").collect()] == [x for _, x in wanted + whole]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é" * 60
     pages = [(3, "http://a/\r\nx", long), (1, "http://b", long), (7, None, "short"), (8, "u", "short"), (9, "u", None), (None, "u", long), (11, "u", long)]
