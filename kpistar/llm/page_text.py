@@ -3,8 +3,9 @@
 A page is parsed into elements.  What is never article text goes by its tag or by
 what its class, id or role says.  The rest of the site's template has no such
 sign, but it recurs: every remaining element is hashed with all it holds, the
-hashes are counted per host over all pages, and elements found on many pages of
-their host are removed.
+hashes are counted per host, once for each different main text they are part of, and
+elements found in many texts of their host are removed.  Copies of a page thus say
+nothing about the template.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from kpistar.llm.components import broadcast_if_small, stored
 
-#: An element is template if it is on at least this share of its host's pages, and on at least so many.
+#: An element is template if it is in at least this share of its host's different texts, and in at least so many.
 #: The share also bounds how many templates a host can have.
 TEMPLATE_SHARE = 0.1
-TEMPLATE_PAGES = 5
+TEMPLATE_TEXTS = 5
 
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg|select"
 _TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?:{_RAW})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?:{_RAW})\s*>|\Z)|"""
@@ -140,9 +141,15 @@ def page_text(page: str | None, known: frozenset | set = frozenset()) -> tuple[s
     return " ".join(" ".join(texts).split()), hashes
 
 
+def _marks(page: str | None) -> list[int]:
+    """The hash of the page's main text, then those of its elements that could be template."""
+    text, hashes = page_text(page)
+    return [xxhash.xxh64_intdigest(text) - (1 << 63), *sorted(hashes)]
+
+
 @F.arrow_udf(ArrayType(LongType()))
-def _element_hashes(pages: pa.Array) -> pa.Array:
-    return pa.array([sorted(page_text(page.as_py())[1]) for page in pages], pa.list_(pa.int64()))
+def _page_marks(pages: pa.Array) -> pa.Array:
+    return pa.array([_marks(page.as_py()) for page in pages], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(StringType())
@@ -157,12 +164,11 @@ def host_of(url: Column) -> Column:
 
 def site_templates(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """(host, templates): the hashes of the elements that recur across each host's pages."""
-    marked = pages.select(host_of(F.col(url_column)).alias("host"), _element_hashes(F.col(html_column)).alias("hashes"))
-    # Each page counts once under the hash null, which gives the number of pages in the same pass.
-    counts = marked.select("host", F.explode(F.concat("hashes", F.array(F.lit(None).cast("long")))).alias("hash")).groupBy("host", "hash").count()
-    counts = stored(counts.where(F.col("hash").isNull() | (F.col("count") >= TEMPLATE_PAGES)))
-    totals = counts.where("hash is null").select("host", F.col("count").alias("pages"))
-    return (counts.where("hash is not null").join(totals, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
+    marked = stored(pages.select(host_of(F.col(url_column)).alias("host"), _page_marks(F.col(html_column)).alias("marks"))
+                    .select("host", F.col("marks")[0].alias("main"), F.slice("marks", 2, F.size("marks")).alias("hashes")))
+    totals = marked.groupBy("host").agg(F.count_distinct("main").alias("texts"))
+    counts = marked.select("host", "main", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count_distinct("main").alias("n"))
+    return (counts.where(F.col("n") >= TEMPLATE_TEXTS).join(totals, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("texts"))
             .groupBy("host").agg(F.collect_list("hash").alias("templates")))
 
 

@@ -21,6 +21,16 @@ def test_page_text_is_the_article(spark):
     assert (found[40], found[41], found[42], len(found)) == ("", "", "a b", 27)
 
 
+def _texts(spark, bodies):
+    pages = spark.createDataFrame([(k, f"http://a.example/?q={k}", _page(k, body)) for k, body in enumerate(bodies)], "page_id long, url string, html string")
+    return [x.text for x in page_text.extract_text(pages).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_are_not_template(spark):
+    assert _texts(spark, ["<article><div><p>The same story</p></div></article>"] * 8) == ["The same story"] * 8
+    assert _texts(spark, ["<div><p>The same story</p></div>"] * 8) == ["The same story"] * 8
+
+
 def test_urls_follow_given_and_mined_rules(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("shop.com/en/", "block"), ("www.shop.com/en/", "allow")], "rule string, verdict string")
     labelled = spark.createDataFrame([(f"http://pills{k % 3}.cheap.org/buy/{k}", "block") for k in range(60)]
