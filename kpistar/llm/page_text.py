@@ -46,11 +46,15 @@ _BOILERPLATE = re.compile(
     r"replies|share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|search|toolbar|complementary|contentinfo|skip-?link)(?:$|[^a-z])")
 
 
+#: What holds articles other than the page's own.
+_LISTS = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|commentlist|disqus|respond|replies|related|recommended)(?:$|[^a-z])")
+
+
 class _Element:
-    __slots__ = ("tag", "dropped", "parts")
+    __slots__ = ("tag", "dropped", "wraps", "parts")
 
-    def __init__(self, tag: str, dropped: bool):
-        self.tag, self.dropped, self.parts = tag, dropped, []
+    def __init__(self, tag: str, dropped: bool, wraps: bool = False):
+        self.tag, self.dropped, self.wraps, self.parts = tag, dropped, wraps, []
 
 
 def _parse(page: str) -> _Element:
@@ -84,7 +88,7 @@ def _parse(page: str) -> _Element:
                     break
         sign = " ".join(m[1] for m in _SIGN.finditer(token[3])).lower() if "=" in token[3] else ""
         child = _Element(tag, tag in _DROPPED or tag not in ("html", "body", "main", "article") and bool(sign and _BOILERPLATE.search(sign))
-                         or tag == "article" and "comment" in sign)
+                         or tag == "article" and "comment" in sign, (tag not in _DROPPED or tag == "form") and not _LISTS.search(sign))
         stack[-1].parts.append(child)
         if not token[3].endswith("/") or tag not in ("path", "use"):
             stack.append(child)
@@ -95,19 +99,46 @@ def _parse(page: str) -> _Element:
     return root
 
 
-def _main(root: _Element) -> list[_Element]:
-    """The outermost articles that aren't dropped, or else the main element, or the whole page."""
+def _outermost(start: _Element) -> tuple[list[_Element], list[_Element]]:
+    """The outermost articles below ``start`` that aren't dropped, or else the main
+    element, and the dropped elements that may be wrapped around others."""
     found: dict[str, list] = {"article": [], "main": []}
-    open_ = [(root, False)]
+    closed, open_ = [], [(x, False) for x in reversed(start.parts) if isinstance(x, _Element)]
     while open_:
         element, within = open_.pop()
         if element.dropped:
+            if element.wraps:
+                closed.append(element)
             continue
         if element.tag in found and not (element.tag == "article" and within):
             found[element.tag].append(element)
             within = within or element.tag == "article"
         open_ += [(x, within) for x in reversed(element.parts) if isinstance(x, _Element)]
-    return found["article"] or found["main"] or [root]
+    return found["article"] or found["main"], closed
+
+
+def _length(elements: list[_Element]) -> int:
+    return sum(len("".join(_render(x, False, set(), frozenset()).split())) for x in elements)
+
+
+def _main(root: _Element) -> list[_Element]:
+    """The page's articles, or else the main element, or the whole page.
+
+    A layout wrapper can be named after a part of it, such as has-sidebar.  So if no
+    article is found, dropped elements are opened layer by layer, and the articles of
+    the one with most text count if they are longer than what is outside.
+    """
+    found, closed = _outermost(root)
+    if found and found[0].tag == "article":
+        return found
+    outside = found or [root]
+    while closed:
+        layer = [_outermost(x) for x in closed]
+        inside = max((x for x, _ in layer), key=_length)
+        if inside:
+            return inside if _length(inside) > _length(outside) else outside
+        closed = [x for _, below in layer for x in below]
+    return outside
 
 
 def _render(element: _Element, whole: bool, hashes: set[int], known: frozenset | set) -> str:

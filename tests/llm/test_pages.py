@@ -31,6 +31,12 @@ def test_copies_of_a_page_are_not_template(spark):
     assert _texts(spark, ["<div><p>The same story</p></div>"] * 8) == ["The same story"] * 8
 
 
+def test_wrappers_named_after_a_part_keep_the_article(spark):
+    site = '<div class="site has-sidebar"><div class="sidebar"><article>See too</article></div>%s</div><p>Imprint</p>'
+    assert _texts(spark, [site % "<article><p>Text of the page</p></article>", site % "<main><p>Text of the page</p></main>",
+                          '<main><p>Text of the page</p><div class="related"><article>Another text, which is longer</article></div></main>']) == ["Text of the page"] * 3
+
+
 def test_urls_follow_given_and_mined_rules(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("shop.com/en/", "block"), ("www.shop.com/en/", "allow")], "rule string, verdict string")
     labelled = spark.createDataFrame([(f"http://pills{k % 3}.cheap.org/buy/{k}", "block") for k in range(60)]
