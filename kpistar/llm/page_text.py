@@ -118,7 +118,7 @@ def _outermost(start: _Element) -> tuple[list[_Element], list[_Element]]:
 
 
 def _length(elements: list[_Element]) -> int:
-    return sum(len("".join(_render(x, False, set(), frozenset()).split())) for x in elements)
+    return sum(len("".join(_render(x, False, set(), frozenset())[0].split())) for x in elements)
 
 
 def _main(root: _Element) -> list[_Element]:
@@ -141,24 +141,28 @@ def _main(root: _Element) -> list[_Element]:
     return outside
 
 
-def _render(element: _Element, whole: bool, hashes: set[int], known: frozenset | set) -> str:
-    """The element's text; gathers the hashes of elements that may be template and leaves out the known ones."""
-    parts = []
+def _render(element: _Element, whole: bool, hashes: set[int], known: frozenset | set) -> tuple[str, str]:
+    """The element's full text, and the same without the known template elements;
+    gathers the hashes of elements that may be template, always of their full text."""
+    full, kept = [], []
     for part in element.parts:
         if isinstance(part, str):
-            parts.append(part)
+            full.append(part)
+            kept.append(part)
         elif not part.dropped:
-            text = _render(part, whole, hashes, known)
+            text, rest = _render(part, whole, hashes, known)
             # In an article a paragraph is text, however often the site repeats it.
             if text and not text.isspace() and (whole or part.tag not in _PROSE):
                 mark = xxhash.xxh64_intdigest(f"{part.tag}\0{' '.join(text.split())}") - (1 << 63)
                 hashes.add(mark)
                 if mark in known:
-                    text = ""
-            parts.append(text if part.tag in _INLINE else f" {text} ")
+                    rest = ""
+            full.append(text if part.tag in _INLINE else f" {text} ")
+            kept.append(rest if part.tag in _INLINE else f" {rest} ")
         elif part.tag not in _INLINE:
-            parts.append(" ")
-    return "".join(parts)
+            full.append(" ")
+            kept.append(" ")
+    return "".join(full), "".join(kept)
 
 
 def page_text(page: str | None, known: frozenset | set = frozenset()) -> tuple[str, set[int]]:
@@ -168,7 +172,7 @@ def page_text(page: str | None, known: frozenset | set = frozenset()) -> tuple[s
         return "", set()
     root, hashes, texts = _parse(page), set(), []
     for element in _main(root):
-        texts.append(_render(element, element is root, hashes, known))
+        texts.append(_render(element, element is root, hashes, known)[1])
     return " ".join(" ".join(texts).split()), hashes
 
 

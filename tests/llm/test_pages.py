@@ -37,6 +37,10 @@ def test_wrappers_named_after_a_part_keep_the_article(spark):
                           '<main><p>Text of the page</p><div class="related"><article>Another text, which is longer</article></div></main>']) == ["Text of the page"] * 3
 
 
+def test_templates_go_with_the_text_around_their_children(spark):
+    assert _texts(spark, [f"<div>We use cookies. <a>Accept</a></div><p>Text of page {k}</p>" for k in range(8)]) == [f"Text of page {k}" for k in range(8)]
+
+
 def test_urls_follow_given_and_mined_rules(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("shop.com/en/", "block"), ("www.shop.com/en/", "allow")], "rule string, verdict string")
     labelled = spark.createDataFrame([(f"http://pills{k % 3}.cheap.org/buy/{k}", "block") for k in range(60)]
