@@ -22,10 +22,12 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from kpistar.llm.components import broadcast_if_small, stored
 
-#: An element is template if it is in at least this share of its host's different texts, and in at least so many.
-#: The share also bounds how many templates a host can have.
-TEMPLATE_SHARE = 0.1
+#: An element is template if it is in at least so many different texts of its host.
 TEMPLATE_TEXTS = 5
+#: Few words, or a piece of a sentence, list or table, recur in unrelated texts by chance.
+#: Such an element must also be in at least this share of the host's texts.
+TEMPLATE_SHARE = 0.1
+CHANCE_WORDS = 5
 
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg|select"
 _TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?:{_RAW})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?:{_RAW})\s*>|\Z)|"""
@@ -37,6 +39,7 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
            "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "big", "acronym", "strike"}
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "table", "tbody", "thead", "tr", "td", "th",
           "figure", "figcaption"} | _INLINE
+_PIECES = {"h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "figcaption"} | _INLINE
 #: Tags that a new one of the same kind ends, though nothing says so.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SIGN = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -153,7 +156,10 @@ def _render(element: _Element, whole: bool, hashes: set[int], known: frozenset |
             text, rest = _render(part, whole, hashes, known)
             # In an article a paragraph is text, however often the site repeats it.
             if text and not text.isspace() and (whole or part.tag not in _PROSE):
-                mark = xxhash.xxh64_intdigest(f"{part.tag}\0{' '.join(text.split())}") - (1 << 63)
+                words = text.split()
+                by_chance = part.tag in _PIECES or len(words) < CHANCE_WORDS
+                # The lowest bit tells which elements can recur by chance.
+                mark = (xxhash.xxh64_intdigest(f"{part.tag}\0{' '.join(words)}") & ~1 | by_chance) - (1 << 63)
                 hashes.add(mark)
                 if mark in known:
                     rest = ""
@@ -197,14 +203,15 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)), F.lit(""))
 
 
-def site_templates(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """(host, templates): the hashes of the elements that recur across each host's pages."""
-    marked = stored(pages.select(host_of(F.col(url_column)).alias("host"), _page_marks(F.col(html_column)).alias("marks"))
-                    .select("host", F.col("marks")[0].alias("main"), F.slice("marks", 2, F.size("marks")).alias("hashes")))
+def page_templates(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
+    """(host, page, templates): for each page with template elements their hashes; page is the hash of its html."""
+    marked = stored(pages.select(host_of(F.col(url_column)).alias("host"), F.xxhash64(html_column).alias("page"), _page_marks(F.col(html_column)).alias("marks"))
+                    .select("host", "page", F.col("marks")[0].alias("main"), F.slice("marks", 2, F.size("marks")).alias("hashes")))
+    elements = marked.select("host", "page", "main", F.explode("hashes").alias("hash"))
     totals = marked.groupBy("host").agg(F.count_distinct("main").alias("texts"))
-    counts = marked.select("host", "main", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count_distinct("main").alias("n"))
-    return (counts.where(F.col("n") >= TEMPLATE_TEXTS).join(totals, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("texts"))
-            .groupBy("host").agg(F.collect_list("hash").alias("templates")))
+    counts = elements.groupBy("host", "hash").agg(F.count_distinct("main").alias("n")).where(F.col("n") >= TEMPLATE_TEXTS)
+    templates = stored(counts.join(totals, "host").where((F.col("hash").bitwiseAND(1) == 0) | (F.col("n") >= TEMPLATE_SHARE * F.col("texts"))).select("host", "hash"))
+    return stored(elements.join(broadcast_if_small(templates), ["host", "hash"]).groupBy("host", "page").agg(F.collect_set("hash").alias("templates")))
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -215,6 +222,7 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     Pages without a host are a site of their own.  An existing column ``text`` is
     replaced; repeated rows stay and get the same text.
     """
-    templates = site_templates(pages, url_column, html_column).withColumnRenamed("host", "__host")
-    rows = pages.drop("text").join(broadcast_if_small(templates, 20_000), host_of(F.col(url_column)) == F.col("__host"), "left")
-    return rows.withColumn("text", _text_without(F.col(html_column), F.col("templates"))).drop("__host", "templates")
+    templates = page_templates(pages, url_column, html_column).withColumnsRenamed({"host": "__host", "page": "__page"})
+    same = (host_of(F.col(url_column)) == F.col("__host")) & (F.xxhash64(html_column) == F.col("__page"))
+    rows = pages.drop("text").join(broadcast_if_small(templates, 20_000), same, "left")
+    return rows.withColumn("text", _text_without(F.col(html_column), F.col("templates"))).drop("__host", "__page", "templates")

@@ -41,6 +41,12 @@ def test_templates_go_with_the_text_around_their_children(spark):
     assert _texts(spark, [f"<div>We use cookies. <a>Accept</a></div><p>Text of page {k}</p>" for k in range(8)]) == [f"Text of page {k}" for k in range(8)]
 
 
+def test_menus_of_a_part_of_a_large_site_go(spark):
+    menu = "<div>News Sport Money Travel Weather</div>"
+    found = _texts(spark, [f"{menu * (k < 6)}<p>Text {k} has {'<b>salt</b>' if k < 9 else 'none'}</p>" for k in range(100)])
+    assert found == [f"Text {k} has {'salt' if k < 9 else 'none'}" for k in range(100)]
+
+
 def test_urls_follow_given_and_mined_rules(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("shop.com/en/", "block"), ("www.shop.com/en/", "allow")], "rule string, verdict string")
     labelled = spark.createDataFrame([(f"http://pills{k % 3}.cheap.org/buy/{k}", "block") for k in range(60)]
