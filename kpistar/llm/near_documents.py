@@ -252,9 +252,9 @@ def _candidates(distinct: DataFrame, bucket_limit: int, percent: int) -> DataFra
     shared = bands.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
     members = bands.join(shared, "band")
     large = members.where(F.col("size") > bucket_limit).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    # Four standard deviations below the threshold, so that no true link is dropped.
+    # Six standard deviations below the threshold: a true link is lost here far less often than by sharing no band.
     share = percent / 100
-    floor = share - 4 * math.sqrt(share * (1 - share) / BUCKETS)
+    floor = share - 6 * math.sqrt(share * (1 - share) / BUCKETS)
     # Tasks of about as many rows, however many buckets there are.
     groups = max(1, distinct.count() // 4000)
     small = (members.where(F.col("size") <= bucket_limit).join(distinct.select("id", "sketch"), "id")

@@ -56,6 +56,14 @@ def test_near_duplicates_equal_all_pairs(spark, limits):
     assert sorted(map(tuple, found.collect())) == _components(texts, 3, 85)
 
 
+def test_an_unlucky_estimate_keeps_a_link(spark):
+    one = np.arange(1, near_documents.BUCKETS + 1, dtype=np.uint16)
+    other = one + np.where(np.arange(near_documents.BUCKETS) < 90, 0, 1000).astype(np.uint16)  # 70% agree
+    rows = [(k, x.tobytes(), near_documents.band_keys(x[None]).view(np.int64)[0].tolist()) for k, x in enumerate((one, other))]
+    edges = near_documents._candidates(spark.createDataFrame(rows, "id long, sketch binary, bands array<long>"), 10, 85)
+    assert {tuple(x) for x in edges.collect()} == {(1, 0)}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_documents.near_duplicates(_documents(spark, ["x"]).limit(0)).collect() == []
 
