@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpistar.llm import archives, line_dedup, near_documents, packing, page_text, quality, tokens, url_rules, vectors
+from kpistar.llm import archives, filter_audit, line_dedup, near_documents, nearest, packing, page_text, quality, tokens, url_rules, vectors
 from kpistar.session import output_dir
 
 
@@ -80,3 +80,15 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line matches."""
     cleaned = line_dedup.remove_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"))
     return cleaned.select("doc_id", "text", "n_removed")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, per source."""
+    counters = filter_audit.count_failures(spark, f"{folder}/documents.parquet", spark.read.parquet(f"{folder}/labels.parquet"),
+                                           output_dir(spark, "filter_audit", uuid.uuid4().hex))
+    return filter_audit.compare_orders(counters)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
