@@ -89,6 +89,14 @@ def latest_lines(lines: DataFrame) -> DataFrame:
             .select(*schemas.FACT_REVENUE.fieldNames()))
 
 
+def latest_expenses(opex: DataFrame) -> DataFrame:
+    """One row per cost center, month and category: the one loaded last.  Of rows
+    loaded at one time the greater wins, column by column, NULL being lowest."""
+    cols = ["_loaded_at", "actual_amount", "budget_amount", "is_test_data"]
+    return (opex.groupBy(*GRAIN).agg(F.max(F.struct(*cols)).alias("_b")).select(*GRAIN, "_b.*")
+            .select(*schemas.FACT_OPEX.fieldNames()))
+
+
 def merge_loads(current: DataFrame | None, load: DataFrame) -> DataFrame:
     """Merge a load of invoice lines into the current table (latest wins).
 

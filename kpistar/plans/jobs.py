@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpistar.functions.money import money
-from kpistar.operators import (adjustments, bridge, context, fx, measures, opex, quality, revenue,
-                               upsert)
+from kpistar.operators import (adjustments, bridge, budgets, context, fx, income, measures, opex, price_mix,
+                               quality, restatement, revenue, upsert)
 from kpistar.operators.dims import within
 from kpistar.plans import checks, datasets, reporting
 from kpistar.session import output_dir
@@ -97,6 +97,14 @@ def five_way_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bridge.five_way_bridge(star_of(spark, sf_dir), "mom")
 
 
+def product_price_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return price_mix.product_price_mix(star_of(spark, sf_dir))
+
+
+def fiscal_income_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return income.income_statement(star_of(spark, sf_dir))
+
+
 # -- Adjusted facts and the views recomputed on them ------------------------------
 
 def restate_late_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,6 +144,20 @@ def opex_variance_with_reforecast(spark: SparkSession, sf_dir: str) -> DataFrame
         "actual_opex", "budget_opex", "opex_variance", "opex_variance_pct", "budget_opex_ytd")
 
 
+#: The close of the last quarter, whose months are explained as of now.
+LAST_CLOSE = dt.datetime(2024, 4, 1)
+NOW = dt.datetime(2024, 7, 1)
+
+
+def restated_months_explained(spark: SparkSession, sf_dir: str, then: dt.datetime = LAST_CLOSE, now: dt.datetime = NOW) -> DataFrame:
+    return restatement.restated_months(star_of(spark, sf_dir), then, now)
+
+
+def budget_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = star_of(spark, sf_dir)
+    return budgets.budget_versions(s.fact_opex, s.budget_reforecast)
+
+
 def upsert_revenue_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = star_of(spark, sf_dir)
     return upsert.upsert_revenue_lines(spark, s.fact_revenue,

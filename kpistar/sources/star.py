@@ -44,9 +44,8 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def _stored_schema(spark: SparkSession, path: str, name: str,
-                   declared: T.StructType) -> T.StructType:
-    stored = {f.name: f for f in spark.read.parquet(path).schema.fields}
+def _check_schema(df: DataFrame, name: str, declared: T.StructType) -> None:
+    stored = {f.name: f for f in df.schema.fields}
     problems = []
     for field in declared.fields:
         if field.name not in stored:
@@ -57,7 +56,6 @@ def _stored_schema(spark: SparkSession, path: str, name: str,
                             f"declared {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    return T.StructType([stored[f.name] for f in declared.fields])
 
 
 def read_table(spark: SparkSession, location: str, name: str,
@@ -70,12 +68,10 @@ def read_table(spark: SparkSession, location: str, name: str,
     scan further to the columns a job uses.
     """
     declared = schema if schema is not None else schemas.STAR_TABLES[name]
-    path = table_path(location, name)
-    stored = _stored_schema(spark, path, name, declared)
-    df = spark.read.schema(stored).parquet(path)
-    return df.select([F.col(f.name).cast(d.dataType).alias(f.name)
-                      if f.dataType != d.dataType else F.col(f.name)
-                      for f, d in zip(stored.fields, declared.fields)])
+    df = spark.read.parquet(table_path(location, name))
+    _check_schema(df, name, declared)
+    return df.select([F.col(f.name) if df.schema[f.name].dataType == f.dataType
+                      else F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
 class Star:

@@ -30,6 +30,7 @@ def params() -> dict[str, str]:
         "channels": names(jobs.SLICE.channels), "categories": names(jobs.SLICE.categories),
         "month_from": jobs.SLICE.month_from.isoformat(), "month_to": jobs.SLICE.month_to.isoformat(),
         "drill_division": jobs.DRILL_DIVISION,
+        "then": jobs.LAST_CLOSE.isoformat(sep=" "), "now": jobs.NOW.isoformat(sep=" "),
         "bounds": ", ".join(f"('{t}', {'NULL' if lo is None else lo}, {'NULL' if hi is None else hi})"
                             for t, lo, hi in jobs.ROW_COUNT_BOUNDS),
     }
