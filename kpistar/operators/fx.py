@@ -110,7 +110,7 @@ def revenue_at_daily_rates(star: Star, base_currency: str = BASE_CURRENCY) -> Da
     rate join (one rate applies to the whole day), so the as-of lookup is an
     equi-join of day totals to a broadcast pair x day table.
     """
-    lines = dated_lines(star, ["division_id", "currency_id", "net_amount"])
+    lines = dated_lines(star, ["date_key", "division_id", "currency_id", "net_amount"])
     day = (lines.groupBy("division_id", "currency_id", "date_key", "month")
            .agg(F.sum("net_amount").alias("net"),
                 F.count("net_amount").alias("n_lines")))

@@ -25,7 +25,7 @@ CAPITALIZED = ("Capitalized Software",)
 def _revenue_usd(star: Star, base_currency: str) -> DataFrame:
     """Net revenue and cost of goods per fiscal quarter at the mean rate of the invoice month,
     and how many lines have no rate."""
-    lines = dated_lines(star, ["division_id", "product_id", "currency_id", "net_amount", "cogs"])
+    lines = dated_lines(star, ["date_key", "division_id", "product_id", "currency_id", "net_amount", "cogs"])
     cells = lines.groupBy("division_id", "product_id", "currency_id", "month", *PERIOD).agg(
         F.sum("net_amount").alias("net"), F.sum("cogs").alias("cogs"), F.count("*").alias("lines"))
     cells = (cells.join(star.dim_division.select("division_id"), "division_id").join(star.dim_product.select("product_id"), "product_id")

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpistar.functions.calendar import fiscal_quarter, fiscal_year
 from kpistar.functions.money import line_net, money, ratio, view_margin_pct
 from kpistar.operators.dims import with_month
 from kpistar.sources.star import Star
@@ -49,7 +50,15 @@ def governed_lines(fact: DataFrame) -> DataFrame:
 
 
 def dated_lines(star: Star, columns: list[str]) -> DataFrame:
-    """Governed lines on a date of the star's calendar, with month and fiscal period."""
+    """Governed lines on a date of the star's calendar, with month and fiscal period.
+
+    If the star has monthly revenue, its rows stand for the lines, unless a column is asked
+    for that they lack.  They give the same sums per month, but not the same counts.
+    """
+    if star.monthly_revenue is not None and set(columns) <= {*CELL_KEYS, *_SUMS.values()}:
+        cells = star.monthly_revenue.withColumnsRenamed(CELL_SUMS)
+        return cells.select(*dict.fromkeys(columns), "month", fiscal_year(F.col("month")).alias("fiscal_year"),
+                            fiscal_quarter(F.col("month")).alias("fiscal_quarter"))
     lines = governed_lines(star.fact_revenue).select(*dict.fromkeys(["date_key", *columns]))
     return with_month(lines, star.calendar)
 
@@ -64,6 +73,19 @@ _SUMS = {
 }
 
 
+#: What monthly revenue is kept by, and its sums with the line amounts they add up.
+CELL_KEYS = ["division_id", "product_id", "currency_id"]
+CELL_SUMS = _SUMS
+
+
+def revenue_cells_by_month(star: Star) -> DataFrame:
+    """Governed revenue per month, division, product and currency id, with the number of lines.
+    Ids that no dimension knows are kept, as are NULL ones; a sum of NULLs only is NULL."""
+    lines = dated_lines(star, ["date_key", *CELL_KEYS, *_SUMS.values()])
+    return lines.groupBy("month", *CELL_KEYS).agg(
+        *[(F.sum(c) if k == "units_sold" else money(F.sum(c))).alias(k) for k, c in _SUMS.items()], F.count("*").alias("line_count"))
+
+
 def _sum_all(src: dict[str, str]) -> list:
     return [F.sum(c).alias(name) for name, c in src.items()]
 

@@ -1,81 +1,60 @@
 """The current revenue table: one row per transaction id, latest load wins.
 
-The table is stored partitioned by invoice month (``date_key`` div 100, -1
-when the key is NULL).  Re-sent and late lines belong to recent or known
-months, so a load touches few partitions.  A merge:
+The table is stored by invoice month (``date_key`` div 100, -1 when the key is
+NULL).  Re-sent and late lines belong to recent or known months, so a load
+touches few of them.  A merge:
 
 1. reduces the load to the latest version of each of its transaction ids;
-2. finds the partitions holding an earlier version of those ids (a scan of
-   the transaction-id column only; the partition column comes free from
-   the folder names), which catches a line whose invoice date moved;
-3. reads just the touched partitions, merges them with the load (see
-   ``adjustments.latest_lines``), checkpoints the result to cut the lineage
-   to the files it is about to replace, and rewrites exactly those
-   partitions with dynamic partition overwrite.  Each touched partition
-   also gets one marker row, so a month left empty by a moved line is
-   rewritten (emptied) too; readers skip the markers.
-
-The merge is idempotent, so rerunning a load -- or resuming after a stop
-part-way through a commit -- never loses or doubles a line.
+2. finds the months holding an earlier version of those ids (a scan of the
+   transaction-id column only; the month comes free from the folder names),
+   which catches a line whose invoice date moved;
+3. merges just the touched months with the load (see
+   ``adjustments.latest_lines``), writes them to their free slots and puts all
+   of them in use at once (see ``sources.slots``).
+
+A merge stopped at any point leaves the table as it was.  The merge is
+idempotent, so rerunning a load never loses or doubles a line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from kpistar.operators.adjustments import latest_lines
 from kpistar.session import shared_dir
 from kpistar.sources import schemas
+from kpistar.sources.slots import move_pointer, read_parts, read_pointer, write_parts
 
 PART = "_invoice_month"
-MARKER = "_marker"
+_STORED = T.StructType([*schemas.FACT_REVENUE.fields, T.StructField(PART, T.IntegerType())])
 
 
 def invoice_month_key():
     return F.coalesce(F.floor(F.col("date_key") / 100).cast("int"), F.lit(-1))
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The stored table, or None before the first merge."""
-    try:
-        df = spark.read.parquet(table_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return df if MARKER in df.columns else df.withColumn(MARKER, F.lit(False))
-
-
 def upsert_revenue_lines(spark: SparkSession, load: DataFrame, table_path: str) -> DataFrame:
     """Merge ``load`` into the current revenue table at ``table_path``."""
     shared_dir(spark)
+    pointer = read_pointer(spark, table_path)
     incoming = latest_lines(load).withColumn(PART, invoice_month_key()).checkpoint(eager=True)
-    current = read_current(spark, table_path)
-    if current is None:
-        merged, earlier = incoming, None
-    else:
-        current = current.where(~F.col(MARKER))
-        earlier = (current.select("transaction_id", PART)
-                   .join(incoming.select("transaction_id"), "transaction_id", "left_semi")
-                   .select(PART))
-    parts = incoming.select(PART) if earlier is None else incoming.select(PART).union(earlier)
-    # The distinct partition keys of one load: a few invoice months.
-    touched = [r[0] for r in parts.distinct().collect()]
-    if current is not None:
-        kept = current.where(F.col(PART).isin(touched)).drop(PART, MARKER)
-        merged = latest_lines(kept.unionByName(incoming.drop(PART))).withColumn(
-            PART, invoice_month_key())
-    markers = spark.createDataFrame([(p, True) for p in touched],
-                                    f"{PART} INT, {MARKER} BOOLEAN")
-    merged = (merged.withColumn(MARKER, F.lit(False))
-              .unionByName(markers, allowMissingColumns=True).checkpoint(eager=True))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART).parquet(table_path))
+    earlier = read_parts(spark, table_path, _STORED, PART, pointer).select("transaction_id", PART).join(
+        incoming.select("transaction_id"), "transaction_id", "left_semi").select(PART)
+    # The distinct months of one load: a few.
+    touched = [row[0] for row in incoming.select(PART).union(earlier).distinct().collect()]
+    if not touched:
+        return current_revenue(spark, table_path)
+    kept = read_parts(spark, table_path, _STORED, PART, pointer, F.col(PART).isin(touched))
+    merged = latest_lines(kept.unionByName(incoming)).withColumn(PART, invoice_month_key()).checkpoint(eager=True)
+    write_parts(merged, table_path, PART, pointer)
+    # A month whose last line moved elsewhere has no slot any more.
+    filled = {str(row[0]) for row in merged.select(PART).distinct().collect()}
+    slots = {part: slot for part, slot in pointer.slots.items() if part not in map(str, touched)}
+    move_pointer(spark, table_path, pointer, slots | {part: pointer.free(part) for part in filled})
     return current_revenue(spark, table_path)
 
 
 def current_revenue(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_current(spark, table_path).where(~F.col(MARKER)).select(
-        *[F.col(f.name).cast(f.dataType) for f in schemas.FACT_REVENUE.fields])
+    return read_parts(spark, table_path, _STORED, PART, read_pointer(spark, table_path)).drop(PART)

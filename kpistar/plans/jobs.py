@@ -19,7 +19,7 @@ from kpistar.functions.money import money
 from kpistar.operators import (adjustments, bridge, budgets, context, fx, income, measures, opex, price_mix,
                                quality, restatement, revenue, upsert)
 from kpistar.operators.dims import within
-from kpistar.plans import checks, datasets, live_views, reporting
+from kpistar.plans import checks, datasets, live_views, reporting, revenue_cube
 from kpistar.session import output_dir
 from kpistar.sources.star import Star, load_star, table_row_counts
 
@@ -340,6 +340,10 @@ def materialize_reporting(spark: SparkSession, sf_dir: str) -> DataFrame:
                                            str(RUN_ID))
 
 
+def monthly_revenue_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return revenue_cube.update_cube(star_of(spark, sf_dir), output_dir(spark, "revenue_cube", source_key(sf_dir)))
+
+
 def live_reporting_views(spark: SparkSession, sf_dir: str) -> DataFrame:
     live_views.publish_live_views(spark, sf_dir)
     return live_views.describe_live_views(spark)

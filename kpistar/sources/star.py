@@ -80,6 +80,8 @@ class Star:
     Built from a location, a table is read (and its schema checked) the
     first time a job uses it; built from DataFrames, it holds them as given.
     ``calendar`` is the first and last day that the views report.
+    ``monthly_revenue`` may hold the invoice lines summed per month (see
+    ``operators.revenue``), from which the monthly views are then built.
     """
 
     TABLES = tuple(schemas.STAR_TABLES)
@@ -93,6 +95,7 @@ class Star:
         self._spark: SparkSession | None = None
         self._location: str | None = None
         self.calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)
+        self.monthly_revenue: DataFrame | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Star":
@@ -107,7 +110,13 @@ class Star:
     def with_calendar(self, first: dt.date, last: dt.date) -> "Star":
         """The same tables reported over another range of days."""
         star = self.replace()
-        star.calendar = (first, last)
+        star.calendar, star.monthly_revenue = (first, last), None
+        return star
+
+    def with_monthly_revenue(self, cells: DataFrame) -> "Star":
+        """The same tables with their invoice lines also summed per month."""
+        star = self.replace()
+        star.monthly_revenue = cells
         return star
 
     def _get(self, name: str) -> DataFrame | None:
@@ -131,6 +140,7 @@ class Star:
     def replace(self, **changes: DataFrame) -> "Star":
         star = Star(**{**self._tables, **changes})
         star._spark, star._location, star.calendar = self._spark, self._location, self.calendar
+        star.monthly_revenue = None if "fact_revenue" in changes else self.monthly_revenue
         return star
 
     def register_views(self) -> None:

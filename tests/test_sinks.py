@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from helpers import SAMPLE_OPEX, SAMPLE_RATES, SAMPLE_REVENUE, make_star, rev
 from kpistar.operators import adjustments, revenue
-from kpistar.operators.upsert import upsert_revenue_lines
+from kpistar.operators.upsert import current_revenue, upsert_revenue_lines
 from kpistar.plans import checks, datasets, reporting
 from kpistar.sources import schemas
 from kpistar.sources.extracts import ingest_extract
@@ -229,10 +230,10 @@ def test_upsert_rewrites_only_touched_months(spark, out_dir):
     second = make_star(spark, [rev("A", "DIV01", "PROD01", "CUST001", "USD", 20250305, 10, 0, 0, 1, 1, loaded=t1)])
     path = f"{out_dir}/current"
     upsert_revenue_lines(spark, first.fact_revenue, path)
-    december = sorted(os.listdir(f"{path}/_invoice_month=202412"))
+    december = sorted(glob.glob(f"{path}/parts/*/_invoice_month=202412/*"))
     upsert_revenue_lines(spark, second.fact_revenue, path)
-    assert sorted(os.listdir(f"{path}/_invoice_month=202412")) == december
-    rows = spark.read.parquet(path).where("NOT _marker").collect()
+    assert december and sorted(glob.glob(f"{path}/parts/*/_invoice_month=202412/*")) == december
+    rows = current_revenue(spark, path).collect()
     cur = {r["transaction_id"]: r["date_key"] for r in rows}
     assert len(rows) == 3
     assert cur == {"A": 20250305, "B": 20250210, "C": 20241210}
