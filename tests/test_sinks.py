@@ -145,7 +145,7 @@ def test_upsert_is_idempotent_and_latest_wins(spark, out_dir):
     upsert_revenue_lines(spark, first.fact_revenue, path)
     upsert_revenue_lines(spark, resend.fact_revenue, path)
     upsert_revenue_lines(spark, first.fact_revenue, path)
-    cur = {r["transaction_id"]: r for r in spark.read.parquet(path).where("NOT _marker").collect()}
+    cur = {r["transaction_id"]: r for r in current_revenue(spark, path).collect()}
     assert set(cur) == {"A", "B", "a"}
     assert cur["A"]["adjustment_amount"] == -2
     both = first.fact_revenue.unionByName(resend.fact_revenue)
