@@ -21,11 +21,6 @@ def money(c: str | Column) -> Column:
     return col(c).cast(MONEY_SUM)
 
 
-def money_sum(c: str | Column) -> Column:
-    """Exact sum of money, NULL when every input is NULL."""
-    return F.sum(col(c)).cast(MONEY_SUM)
-
-
 def line_net(gross: str = "gross_amount", returns: str = "return_amount",
              adjustment: str = "adjustment_amount") -> Column:
     """Net revenue of one invoice line; NULL if any part is NULL."""
@@ -53,10 +48,3 @@ def view_margin_pct(net: str | Column, cogs: str | Column) -> Column:
     n = col(net)
     return F.when(n == 0, F.lit(0.0)).otherwise(
         (n - col(cogs)).cast("double") / n.cast("double"))
-
-
-def blank_as_zero_diff(a: str | Column, b: str | Column) -> Column:
-    """coalesce(a, 0) - coalesce(b, 0), NULL only when both are NULL."""
-    a, b = col(a), col(b)
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
-        F.coalesce(a, F.lit(0)) - F.coalesce(b, F.lit(0)))

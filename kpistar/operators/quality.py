@@ -186,12 +186,14 @@ def check_reconciliation(star: Star, as_of: dt.datetime,
     lines = (governed(star.fact_revenue)
              .where(F.col("date_key").between(lo, hi))   # lets Parquet skip row groups
              .where((d >= F.lit(month)) & (d <= F.last_day(F.lit(month)))))
-    keyed = lines.groupBy("division_id", "product_id").agg(F.sum(line_net()).alias("_net"))
+    reported = d.between(*[F.lit(day) for day in star.calendar])  # the view has no other days
+    keyed = lines.groupBy("division_id", "product_id").agg(
+        F.sum(line_net()).alias("_net"), F.sum(F.when(reported, line_net())).alias("_reported"))
     divisions = star.dim_division.select("division_id", F.lit(True).alias("_d")).distinct()
     products = star.dim_product.select("product_id", F.lit(True).alias("_p")).distinct()
     flagged = keyed.join(divisions, "division_id", "left").join(products, "product_id", "left")
     totals = flagged.agg(
-        money(F.sum(F.when(F.col("_d") & F.col("_p"), F.col("_net")))).alias("view_revenue"),
+        money(F.sum(F.when(F.col("_d") & F.col("_p"), F.col("_reported")))).alias("view_revenue"),
         money(F.sum("_net")).alias("raw_revenue"))
     diff = F.abs(F.col("view_revenue") - F.col("raw_revenue"))
     out = totals.select(

@@ -201,8 +201,8 @@ def bridge_effect_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def evaluate_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A sample evaluation: revenue, margin and OPEX measures per region and
-    fiscal quarter month range of FY2024, under a channel slicer."""
+    """A sample evaluation: revenue and margin measures per region and product
+    line over the months of FY2024."""
     ctx = context.FilterContext(month_from=dt.date(2023, 7, 1), month_to=REPORT_MONTH)
     return measures.evaluate_measures(star_of(spark, sf_dir), [
         "m_net_revenue", "m_gross_margin_pct", "m_revenue_yoy_pct", "m_net_revenue_ytd",

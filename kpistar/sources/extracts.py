@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from kpistar.functions.calendar import wall_time
 from kpistar.sources import schemas
@@ -33,10 +34,11 @@ EXTRACT_SCHEMAS = {
 STAMPED = {"fact_revenue", "fact_opex"}
 
 
-def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+def raw_lines(reader: DataFrameReader | DataStreamReader, path: str, table: str) -> DataFrame:
+    """The extract's lines by field, with the text of those that did not parse."""
     schema = EXTRACT_SCHEMAS[table]
     with_raw = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
-    return (spark.read.schema(with_raw)
+    return (reader.schema(with_raw)
             .option("header", True)
             .option("mode", "PERMISSIVE")
             .option("columnPruning", False)  # a line is judged by all of its fields, whichever are selected
@@ -55,9 +57,14 @@ def read_extract(spark: SparkSession, path: str, table: str,
     ``_loaded_at`` stamped to ``load_time`` for the revenue and OPEX facts;
     quarantine has raw_line and reason for every line that did not parse.
     """
-    raw = _read(spark, path, table)
+    return split_lines(raw_lines(spark.read, path, table), table, load_time)
+
+
+def split_lines(raw: DataFrame, table: str, load_time: dt.datetime | None = None,
+                keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Rows and quarantine of the lines in ``raw``, both with the columns to ``keep``."""
     fields = EXTRACT_SCHEMAS[table].fieldNames()
-    rows = raw.where(F.col(CORRUPT).isNull()).select(*fields)
+    rows = raw.where(F.col(CORRUPT).isNull()).select(*fields, *keep)
     if table in STAMPED:
         rows = rows.withColumn("_loaded_at", wall_time(load_time))
     n = len(fields)
@@ -67,7 +74,7 @@ def read_extract(spark: SparkSession, path: str, table: str,
     reason = F.when(n_fields != n, F.format_string(f"expected {n} fields, found %d", n_fields)) \
         .otherwise(F.format_string(
             f"a value does not parse as its declared type (%d of {n} fields read)", parsed))
-    quarantine = raw.where(line.isNotNull()).select(line.alias("raw_line"), reason.alias("reason"))
+    quarantine = raw.where(line.isNotNull()).select(*keep, line.alias("raw_line"), reason.alias("reason"))
     return rows, quarantine
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -56,12 +56,12 @@ def latest_partition_value(spark: SparkSession, manifest_path: str, column: str)
     return row[0] if row else None
 
 
-def write_csv_snapshot(df: DataFrame, path: str) -> None:
-    """Write a small, already ordered result as one header CSV file in the
-    folder ``path``, replacing an earlier copy.
+def write_csv_snapshot(df: DataFrame, path: str, columns: list[str], order: list[Column]) -> None:
+    """Write ``columns`` of a small result as one header CSV file in the
+    folder ``path``, sorted by ``order``, replacing an earlier copy.
 
     Only for bounded report extracts (one month x divisions x product
-    lines): the rows are funnelled into one task to keep their order in a
-    single file.
+    lines): the rows are sorted in one task, which writes the file.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (df.repartition(1).sortWithinPartitions(*order).select(*columns)
+     .write.mode("overwrite").option("header", True).csv(path))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from helpers import PRODUCTS, make_star, rev, sample_star
-from kpistar.operators import revenue
+from kpistar.operators import quality, revenue
 from kpistar.plans import checks
 from kpistar.sources import schemas
 from kpistar.sources.sinks import latest_partition_value, write_manifest
@@ -42,3 +42,14 @@ def test_the_latest_run_is_the_one_stored_last(spark, tmp_path):
     for run in ("r9", "r10"):
         write_manifest(spark, str(tmp_path / "m"), "run", run, [("view", 1)], "name")
     assert latest_partition_value(spark, str(tmp_path / "m"), "run") == "r10"
+
+
+def test_reconciliation_keeps_to_the_calendar(spark):
+    star = make_star(spark, [rev("A", "DIV01", "PROD01", "CUST001", "USD", 20250610, 10, 0, 0, 5, 1),
+                             rev("B", "DIV01", "PROD01", "CUST001", "USD", 20250620, 30, 0, 0, 5, 1)])
+    shorter = star.with_calendar(dt.date(2020, 7, 1), dt.date(2025, 6, 15))
+    assert quality.check_reconciliation(star, dt.datetime(2025, 7, 1, 6)).collect() == []
+    row = quality.check_reconciliation(shorter, dt.datetime(2025, 7, 1, 6)).first()
+    assert (row["view_revenue"], row["raw_revenue"]) == (10, 40)
+    before = star.with_calendar(dt.date(2020, 7, 1), dt.date(2025, 5, 31))
+    assert quality.check_reconciliation(before, dt.datetime(2025, 7, 1, 6)).collect() == []  # no view rows, nothing to compare
