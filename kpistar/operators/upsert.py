@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from kpistar.operators.adjustments import latest_lines
 from kpistar.session import shared_dir
 from kpistar.sources import schemas
-from kpistar.sources.slots import move_pointer, read_parts, read_pointer, write_parts
+from kpistar.sources.slots import read_parts, read_pointer, replace_parts
 
 PART = "_invoice_month"
 _STORED = T.StructType([*schemas.FACT_REVENUE.fields, T.StructField(PART, T.IntegerType())])
@@ -48,11 +48,7 @@ def upsert_revenue_lines(spark: SparkSession, load: DataFrame, table_path: str)
         return current_revenue(spark, table_path)
     kept = read_parts(spark, table_path, _STORED, PART, pointer, F.col(PART).isin(touched))
     merged = latest_lines(kept.unionByName(incoming)).withColumn(PART, invoice_month_key()).checkpoint(eager=True)
-    write_parts(merged, table_path, PART, pointer)
-    # A month whose last line moved elsewhere has no slot any more.
-    filled = {str(row[0]) for row in merged.select(PART).distinct().collect()}
-    slots = {part: slot for part, slot in pointer.slots.items() if part not in map(str, touched)}
-    move_pointer(spark, table_path, pointer, slots | {part: pointer.free(part) for part in filled})
+    replace_parts(merged, table_path, PART, pointer, touched)
     return current_revenue(spark, table_path)
 
 

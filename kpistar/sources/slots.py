@@ -11,6 +11,7 @@ One job at a time may write to a table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +63,15 @@ def write_parts(df: DataFrame, path: str, part: str, pointer: Pointer) -> None:
      .partitionBy(SLOT, part).parquet(f"{path}/parts"))
 
 
+def replace_parts(df: DataFrame, path: str, part: str, pointer: Pointer, touched: Iterable) -> Pointer:
+    """Put the rows of ``df`` in place of the ``touched`` parts.  A part that has no rows
+    any more has no slot either.  ``df`` is read twice, so store it before."""
+    write_parts(df, path, part, pointer)
+    filled = [str(row[0]) for row in df.select(part).distinct().collect()]
+    kept = {key: slot for key, slot in pointer.slots.items() if key not in {str(key) for key in touched}}
+    return move_pointer(df.sparkSession, path, pointer, kept | {key: pointer.free(key) for key in filled}, pointer.note)
+
+
 def read_parts(spark: SparkSession, path: str, schema: T.StructType, part: str, pointer: Pointer, where: Column | None = None) -> DataFrame:
     """The parts in use; other slots are pruned by their folders' names, as are parts that ``where`` leaves out."""
     if not pointer.slots:

@@ -1,40 +1,32 @@
 """Governed monthly net revenue per division, kept current from a stream
 of invoice-line loads.
 
-Loads arrive as Parquet files in a folder.  A stateful operator keyed by
-transaction id (``applyInPandasWithState``) keeps the current version of
-every line in Spark's state store.  When a batch brings a newer version of
-a line, the operator emits signed deltas -- the previous version's
-contribution taken back, the new version's added -- so a late line restates
-the month it belongs to, however old, and a re-sent line replaces its
-earlier version instead of adding to it.  Per batch, the work grows with
-the batch (one shuffle by transaction id), not with the history.
-
-Exactly once: the state store commits together with the batch, and each
-batch's deltas are stored as partition ``batch_id`` with dynamic partition
-overwrite, so a batch replayed after a stop rewrites its own deltas from
-the same state instead of adding them twice.  The current totals are the
-sum of all stored deltas.
+Loads arrive as Parquet files in a folder.  A streaming aggregate keeps, for
+every transaction id, the current version of its line and the months that its
+versions were dated in.  A batch gives the ids that it brought, so only the
+lines of their months are merged and summed again: a late line restates the
+month it belongs to, however old, and a re-sent line replaces its earlier
+version instead of adding to it.
+
+Exactly once: the aggregate's state commits together with the batch, and the
+merge replaces lines by their id, so a batch replayed after a stop gives the
+same months again (see ``sources.slots`` for how they are put in use).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kpistar.functions.calendar import date_key_months
 from kpistar.functions.money import line_net, money
 from kpistar.operators.adjustments import latest_lines
 from kpistar.operators.dims import bounded
+from kpistar.session import shared_dir
 from kpistar.sources import schemas
-from kpistar.sources.sinks import replace_partition
+from kpistar.sources.slots import read_parts, read_pointer, replace_parts
 
 # The order in which versions of a line are compared: the latest load wins,
 # and among different rows loaded at the same instant the larger row wins
@@ -42,15 +34,12 @@ from kpistar.sources.sinks import replace_partition
 VERSION_ORDER = [c for c in schemas.FACT_REVENUE.fieldNames() if c != "transaction_id"]
 VERSION_ORDER = ["_loaded_at"] + [c for c in VERSION_ORDER if c != "_loaded_at"]
 
-STATE_SCHEMA = T.StructType(
-    [f for name in VERSION_ORDER for f in schemas.FACT_REVENUE.fields if f.name == name]
-    + [T.StructField("_month", T.DateType()), T.StructField("_net", T.DecimalType(17, 2)),
-       T.StructField("_counts", T.BooleanType())])
-
-DELTA_SCHEMA = T.StructType([
+LINE_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.StringType()), T.StructField("division_id", T.StringType()),
+    T.StructField("month", T.DateType()), T.StructField("net", T.DecimalType(17, 2))])
+TOTAL_SCHEMA = T.StructType([
     T.StructField("division_id", T.StringType()), T.StructField("month", T.DateType()),
-    T.StructField("net", T.DecimalType(38, 2)), T.StructField("lines", T.LongType()),
-    T.StructField("net_lines", T.LongType())])
+    T.StructField("net_revenue", T.DecimalType(38, 2)), T.StructField("line_count", T.LongType())])
 
 
 def contributing(lines: DataFrame) -> DataFrame:
@@ -63,94 +52,46 @@ def contributing(lines: DataFrame) -> DataFrame:
     return out.withColumn("_counts", F.coalesce(counts, F.lit(False)))
 
 
-def _python(dtype: T.DataType):
-    """Converter from a pandas cell to the plain Python value of ``dtype``
-    (pandas carries NULL integers as NaN and timestamps as Timestamp)."""
-    def convert(v):
-        if v is None or (not isinstance(v, (str, bytes)) and pd.isna(v)):
-            return None
-        if isinstance(dtype, (T.IntegerType, T.LongType)):
-            return int(v)
-        if isinstance(dtype, T.BooleanType):
-            return bool(v)
-        if isinstance(v, pd.Timestamp):
-            return v.to_pydatetime()
-        return v
-    return convert
-
-
-CONVERTERS = [_python(f.dataType) for f in STATE_SCHEMA.fields]
-STATE_COLUMNS = STATE_SCHEMA.fieldNames()
-DELTA_COLUMNS = DELTA_SCHEMA.fieldNames()
-
-
-def _order_key(values: tuple) -> tuple:
-    return tuple((0,) if v is None else (1, v) for v in values)
-
-
-def _contribution(row: tuple, sign: int) -> tuple | None:
-    division_id = row[VERSION_ORDER.index("division_id")]
-    month, net, counts = row[-3], row[-2], row[-1]
-    if not counts:
-        return None
-    amount = Decimal(0) if net is None else Decimal(net)
-    return (division_id, month, amount * sign, sign, sign if net is not None else 0)
-
-
-def keep_current_version(key: tuple, batches: Iterator[pd.DataFrame],
-                         state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one transaction id: pick the batch's best version, compare it
-    with the stored one, and emit the signed change of its contribution."""
-    best, best_key = None, None
-    for pdf in batches:
-        for raw in zip(*[pdf[c].tolist() for c in STATE_COLUMNS]):
-            row = tuple(conv(v) for conv, v in zip(CONVERTERS, raw))
-            k = _order_key(row[:len(VERSION_ORDER)])
-            if best is None or k > best_key:
-                best, best_key = row, k
-    out = []
-    if state.exists:
-        old = tuple(state.get)
-        if best_key <= _order_key(old[:len(VERSION_ORDER)]):
-            return
-        out.append(_contribution(old, -1))
-    out.append(_contribution(best, 1))
-    state.update(best)
-    rows = [r for r in out if r is not None]
-    if rows:
-        yield pd.DataFrame(dict(zip(DELTA_COLUMNS, map(list, zip(*rows)))))
+def current_versions(lines: DataFrame) -> DataFrame:
+    """One row per transaction id: what its current version contributes, whether it
+    counts, and all months that its versions were dated in."""
+    version = F.struct(*VERSION_ORDER, "_month", "_net", "_counts")
+    current = contributing(lines).groupBy("transaction_id").agg(
+        F.max(version).alias("_v"), F.collect_set("_month").alias("months"))
+    return current.select("transaction_id", F.col("_v.division_id").alias("division_id"), F.col("_v._month").alias("month"),
+                          F.col("_v._net").alias("net"), F.col("_v._counts").alias("counts"), "months")
 
 
-def revenue_deltas(lines: DataFrame) -> DataFrame:
-    """Signed (division_id, month) changes from a stream of invoice lines."""
-    return (contributing(lines).groupBy("transaction_id")
-            .applyInPandasWithState(keep_current_version, DELTA_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.NoTimeout))
+def _monthly_totals(lines: DataFrame) -> DataFrame:
+    """Net revenue (NULL if no line has a net amount) and lines per division and month."""
+    return lines.groupBy("division_id", "month").agg(
+        money(F.sum("net")).alias("net_revenue"), F.count(F.lit(1)).alias("line_count"))
 
 
 class MonthlyRevenueTotals:
-    """The per-batch deltas a stream stores below ``state_dir``."""
+    """The current lines and their monthly totals, stored by month below ``state_dir``."""
 
     def __init__(self, state_dir: str):
-        self.deltas_path = f"{state_dir}/monthly_deltas"
+        self.lines_path, self.totals_path = f"{state_dir}/lines", f"{state_dir}/totals"
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("division_id", "month").agg(
-            F.sum("net").alias("net"), F.sum("lines").alias("lines"),
-            F.sum("net_lines").alias("net_lines"))
-        replace_partition(delta, self.deltas_path, "batch_id", batch_id)
+        """Merge the current versions of the ids that a batch brought."""
+        spark = batch.sparkSession
+        shared_dir(spark)
+        changed = batch.checkpoint()
+        touched = [row[0] for row in changed.select(F.explode("months")).distinct().collect()]  # months of the calendar
+        if not touched:
+            return
+        pointer = read_pointer(spark, self.lines_path)
+        kept = read_parts(spark, self.lines_path, LINE_SCHEMA, "month", pointer, F.col("month").isin(touched)).join(
+            changed.select("transaction_id"), "transaction_id", "left_anti")
+        lines = kept.unionByName(changed.where("counts").select(*LINE_SCHEMA.fieldNames())).checkpoint()
+        replace_parts(lines, self.lines_path, "month", pointer, touched)
+        replace_parts(_monthly_totals(lines).checkpoint(), self.totals_path, "month", read_pointer(spark, self.totals_path), touched)
 
     def monthly(self, spark: SparkSession) -> DataFrame:
         """Current totals: division_id, month, net_revenue, line_count."""
-        stored = T.StructType([*DELTA_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-        d = spark.read.schema(stored).parquet(self.deltas_path)
-        agg = d.groupBy("division_id", "month").agg(
-            F.sum("net").alias("_net"), F.sum("lines").alias("line_count"),
-            F.sum("net_lines").alias("_n"))
-        return agg.where(F.col("line_count") > 0).select(
-            "division_id", "month",
-            F.when(F.col("_n") > 0, money("_net")).alias("net_revenue"),
-            F.col("line_count").cast("bigint"))
+        return read_parts(spark, self.totals_path, TOTAL_SCHEMA, "month", read_pointer(spark, self.totals_path))
 
 
 def start_revenue_monthly(spark: SparkSession, source_dir: str, state_dir: str,
@@ -160,8 +101,7 @@ def start_revenue_monthly(spark: SparkSession, source_dir: str, state_dir: str,
     totals = MonthlyRevenueTotals(state_dir)
     stream = (spark.readStream.schema(schemas.FACT_REVENUE)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    return (revenue_deltas(stream).writeStream
-            .foreachBatch(lambda df, batch_id: totals.store(df, batch_id))
+    return (current_versions(stream).writeStream.outputMode("update").foreachBatch(totals.store)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
@@ -177,10 +117,5 @@ def run_revenue_monthly(spark: SparkSession, source_dir: str, state_dir: str,
 
 def batch_revenue_monthly(fact: DataFrame) -> DataFrame:
     """The same totals computed once in batch (the stream's law)."""
-    cur = contributing(latest_lines(fact)).where("_counts")
-    agg = cur.groupBy("division_id", F.col("_month").alias("month")).agg(
-        F.sum("_net").alias("_s"), F.count(F.lit(1)).alias("line_count"),
-        F.count("_net").alias("_n"))
-    return agg.select("division_id", "month",
-                      F.when(F.col("_n") > 0, money("_s")).alias("net_revenue"),
-                      F.col("line_count").cast("bigint"))
+    lines = contributing(latest_lines(fact)).where("_counts")
+    return _monthly_totals(lines.select("division_id", F.col("_month").alias("month"), F.col("_net").alias("net")))

@@ -10,6 +10,7 @@ from helpers import make_star, rev, sample_star
 from kpistar.operators import revenue, upsert
 from kpistar.plans import reporting, revenue_cube
 from kpistar.sources import slots
+from kpistar.streaming import revenue_monthly
 
 T1, T2, T3 = (dt.datetime(2025, m, 1, 5) for m in (2, 3, 4))
 
@@ -78,7 +79,7 @@ def test_a_stopped_merge_changes_nothing(spark, tmp_path, monkeypatch):
     before = [("A", 20250110, 10), ("B", 20250111, 20), ("C", 20250210, 30)]
     for step in ("write_parts", "move_pointer"):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            _stop_at(patch, upsert, step)
+            _stop_at(patch, slots, step)
             upsert.upsert_revenue_lines(spark, second, path)
         assert rows() == before
     for _ in range(2):
@@ -113,3 +114,21 @@ def test_the_cube_counts_each_load_once(spark, tmp_path, monkeypatch):
 
 def test_an_empty_table_has_no_sums(spark, tmp_path):
     assert revenue_cube.update_cube(make_star(spark), str(tmp_path / "cube")).collect() == []
+
+
+@pytest.mark.parametrize("writes", [1, 3])
+def test_a_stopped_stream_goes_on_without_loss(spark, tmp_path, monkeypatch, writes):
+    source, state, progress = (str(tmp_path / name) for name in ("source", "state", "progress"))
+    loads = [[_line("A", 20250110, 10, T1), _line("B", 20250111, 20, T1)],
+             [_line("A", 20250210, 11, T2), _line("C", 20250111, 5, T2), _line("B", 20250111, 20, T1)],
+             [_line("C", 20230230, 5, T3), _line("D", 20250310, None, T3)]]
+    for load in loads:
+        make_star(spark, load).fact_revenue.coalesce(1).write.mode("append").parquet(source)
+    # Stops while a batch is stored: before its lines are in use, or between the lines and the totals of a later one.
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped"):
+        _stop_at(patch, slots, "move_pointer", times=writes)
+        revenue_monthly.run_revenue_monthly(spark, source, state, progress)
+    got = revenue_monthly.run_revenue_monthly(spark, source, state, progress)
+    everything = make_star(spark, [line for load in loads for line in load]).fact_revenue
+    assert sorted(map(str, got.collect())) == sorted(map(str, revenue_monthly.batch_revenue_monthly(everything).collect()))
+    assert "Python" not in revenue_monthly.current_versions(everything)._jdf.queryExecution().toString()
