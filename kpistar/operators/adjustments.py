@@ -42,9 +42,13 @@ def restate_late_returns(fact: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def unmatched_late_returns(fact: DataFrame, returns: DataFrame) -> DataFrame:
-    """Late return memos whose transaction id matches no invoice line."""
-    return returns.join(fact.select("transaction_id"), "transaction_id", "left_anti").select(
-        *returns.columns)
+    """Late return memos whose transaction id matches no invoice line.
+
+    The lines' ids are first reduced to those that memos name, so that the memos are
+    compared with a table no larger than themselves."""
+    named = returns.select("transaction_id").distinct()
+    found = fact.select("transaction_id").join(named, "transaction_id", "left_semi").distinct()
+    return returns.join(found, "transaction_id", "left_anti").select(*returns.columns)
 
 
 def current_reforecast(reforecast: DataFrame) -> DataFrame:

@@ -18,14 +18,30 @@ from pyspark.sql import functions as F
 
 from kpistar.functions.calendar import wall_time
 from kpistar.functions.money import money
+from kpistar.operators.adjustments import late_return_totals
 from kpistar.operators.dims import with_month, within
-from kpistar.operators.revenue import governed_lines
+from kpistar.operators.revenue import CELL_KEYS, dated_lines, governed_lines, revenue_cells_by_month
 from kpistar.sources.star import Star
 
 EFFECTS = ["late_lines", "resent_lines", "late_returns"]
 _AMOUNTS = ["net_then", *EFFECTS]
 
 
+def with_late_returns(star: Star) -> Star:
+    """The star with monthly revenue in which late return memos are netted into the months
+    of their invoices.
+
+    Only lines that have a memo are looked up by transaction id; the changes are summed per
+    month and added to the sums of all lines.  As line by line, every copy of a repeated id
+    gets the memo, and a line with a NULL return amount none.
+    """
+    lines = dated_lines(star, ["transaction_id", *CELL_KEYS, "return_amount", "net_amount"])
+    memos = lines.where("return_amount is not null").join(late_return_totals(star.late_returns), "transaction_id")
+    changes = memos.groupBy("month", *CELL_KEYS).agg(
+        money(F.sum("_late")).alias("returns"), money(F.sum(F.when(F.col("net_amount").isNotNull(), F.col("_late")))).alias("net_revenue"))
+    return star.with_monthly_revenue(revenue_cells_by_month(star).unionByName(changes, allowMissingColumns=True))
+
+
 def late_returns_known(returns: DataFrame, then: dt.datetime, now: dt.datetime) -> DataFrame:
     """Late return amounts per transaction id, as known at both times."""
     loaded, amount = F.col("_loaded_at"), F.col("return_amount")

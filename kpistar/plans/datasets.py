@@ -23,6 +23,7 @@ from kpistar.functions.status import direction, opex_variance_status
 from kpistar.operators import bridge, opex, quality, revenue
 from kpistar.operators.dims import within
 from kpistar.operators.opex import with_measure_variance
+from kpistar.session import shared_dir
 from kpistar.sources.star import Star
 
 
@@ -465,8 +466,10 @@ def all_datasets(base: ReportBase, m: dt.date, as_of: dt.datetime) -> dict[str,
 
 def refresh_dashboard_datasets(star: Star, m: dt.date, as_of: dt.datetime, out_dir: str
                                ) -> DataFrame:
-    """Build and store every dataset for month ``m`` from one persisted base.
+    """Build and store every dataset for month ``m`` from one shared monthly base.
 
+    The invoice lines are summed per month once, and all revenue and bridge
+    datasets roll up from these sums.
     Each dataset is written as partition ``report_month=m`` of its own
     table (dynamic overwrite: a rerun replaces exactly that month, and a
     stop before a dataset's commit leaves its previous copy whole).  The
@@ -474,7 +477,9 @@ def refresh_dashboard_datasets(star: Star, m: dt.date, as_of: dt.datetime, out_d
     """
     from kpistar.sources.sinks import read_partition, replace_partition, write_manifest
 
-    spark = star.fact_revenue.sparkSession
+    spark = star.session
+    shared_dir(spark)
+    star = star.with_monthly_revenue(revenue.revenue_cells_by_month(star).checkpoint())
     base = ReportBase.of(star).persist()
     key = m.isoformat()
     counts = []

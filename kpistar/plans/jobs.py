@@ -118,9 +118,7 @@ def restate_late_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def revenue_by_division_restated(spark: SparkSession, sf_dir: str) -> DataFrame:
-    s = star_of(spark, sf_dir)
-    restated = s.replace(fact_revenue=adjustments.restate_late_returns(s.fact_revenue,
-                                                                       s.late_returns))
+    restated = restatement.with_late_returns(star_of(spark, sf_dir))
     return revenue.revenue_by_division(restated).select(
         "division", "region", "product_line", "therapeutic_class", "month", "returns",
         "net_revenue", "gross_margin_pct", "net_revenue_py", "net_revenue_r12m",
