@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kpistar.llm import words as W
+from kpistar.llm.components import broadcast_if_small, stored
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 SYMBOLS = b"#*$%&|<>"
 
-#: A source with fewer documents in a language is judged by the language's sketch, and a small language by that of all.
-MIN_GROUP = 200
+#: The weight, in documents, that a language's quartiles have in those of its sources, and the quartiles of all documents in a language's.
+PRIOR_WEIGHT = 200
 #: How many times the distance between the quartiles a document may lie outside them.
 REACH = 5.0
 #: Items a quantile sketch keeps per level; its rank error is then below half a percent.
@@ -75,13 +76,17 @@ def _measure_run(run: W.Run) -> np.ndarray:
 
 
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
-def measures(texts: pa.Array) -> pa.Array:
+def _measures(texts: pa.Array) -> pa.Array:
     """The word measures of each text, as a struct."""
     found = [_measure_run(run) for run in W.runs(texts)]
     table = np.concatenate(found, axis=1) if found else np.zeros((len(MEASURES), 0), np.int64)
     return pa.StructArray.from_arrays([pa.array(row, pa.int64()) for row in table], MEASURES)
 
 
+#: Kept from being repeated where a filter on its result moves below other steps.
+measures = _measures.asNondeterministic()
+
+
 def _ratios(m: str) -> dict[str, Column]:
     words = F.greatest(F.col(f"{m}.n_words"), F.lit(1))
     return {"word_length": F.col(f"{m}.word_chars") / words,
@@ -95,12 +100,14 @@ def _base_failed(m: str) -> Column:
 
 
 def thresholds(documents: DataFrame, text_column: str = "text", language_column: str = "lang",
-               source_column: str = "source", min_group: int = MIN_GROUP, reach: float = REACH) -> DataFrame:
+               source_column: str = "source", prior_weight: int = PRIOR_WEIGHT, reach: float = REACH) -> DataFrame:
     """The accepted range of each ratio for every (language, source): columns
     language, source and limits, a map from the ratio's name to (low, high).
 
     The sketches of the sources merge into that of their language, and those
-    into one of all documents, without reading a text again.
+    into one of all documents, without reading a text again.  The fewer documents
+    a source has in a language, the more its limits lean on the language's, and
+    those of a small language on all documents'.
     """
     measured = documents.select(F.col(language_column).alias("language"), F.col(source_column).alias("source"),
                                 measures(F.col(text_column)).alias("m"))
@@ -123,20 +130,24 @@ def thresholds(documents: DataFrame, text_column: str = "text", language_column:
     language = level(merged("language"), "by_language").withColumnRenamed("language", "l")
     groups = (level(sketches, "own").join(language, F.col("language").eqNullSafe(F.col("l")))
               .join(F.broadcast(everything), F.lit(True)))
-    chosen = (F.when(F.col("own.n") >= min_group, F.col("own"))
-              .when(F.col("by_language.n") >= min_group, F.col("by_language")).otherwise(F.col("everything")))
-    groups = groups.select("language", "source", chosen.alias("sketch"))
+    def quartile(name: str, q: float) -> Column:
+        blended = F.lit(None).cast("double")
+        for level_name in ("everything", "by_language", "own"):
+            n = F.col(f"{level_name}.n")
+            value = F.when(n > 0, F.kll_sketch_get_quantile_double(F.col(f"{level_name}.{name}"), F.lit(q)))
+            blended = F.coalesce((n * value + prior_weight * blended) / (n + prior_weight), value, blended)
+        return blended
+
     limits = []
     for name, least in RATIOS.items():
-        low, high = (F.when(F.col("sketch.n") > 0, F.kll_sketch_get_quantile_double(F.col(f"sketch.{name}"), F.lit(q)))
-                     for q in (0.25, 0.75))
+        low, high = quartile(name, 0.25), quartile(name, 0.75)
         spread = reach * F.greatest(high - low, F.lit(least))
         limits += [F.lit(name), F.struct((low - spread).alias("low"), (high + spread).alias("high"))]
     return groups.select("language", "source", F.create_map(*limits).alias("limits"))
 
 
 def judge(documents: DataFrame, text_column: str = "text", language_column: str = "lang",
-          source_column: str = "source", min_group: int = MIN_GROUP, reach: float = REACH) -> DataFrame:
+          source_column: str = "source", prior_weight: int = PRIOR_WEIGHT, reach: float = REACH) -> DataFrame:
     """All rows and columns of ``documents`` with a struct column ``quality``: the
     measures, base_failed and kept.
 
@@ -145,11 +156,11 @@ def judge(documents: DataFrame, text_column: str = "text", language_column: str
     group's limit is kept, and equal texts of one group get equal verdicts.  An
     existing column ``quality`` is replaced; an empty table stays empty.
     """
-    limits = thresholds(documents, text_column, language_column, source_column, min_group, reach)
-    limits = limits.select(F.struct("language", "source").alias("__group"), F.col("limits").alias("__limits"))
+    limits = thresholds(documents, text_column, language_column, source_column, prior_weight, reach)
+    limits = stored(limits.select(F.struct("language", "source").alias("__group"), F.col("limits").alias("__limits")))
     rows = documents.drop("quality").withColumn("__measures", measures(F.col(text_column)))
     group = F.struct(F.col(language_column).alias("language"), F.col(source_column).alias("source"))
-    rows = rows.join(limits, group.eqNullSafe(F.col("__group")), "left")
+    rows = rows.join(broadcast_if_small(limits), group.eqNullSafe(F.col("__group")), "left")
     inside = F.lit(True)
     for name, ratio in _ratios("__measures").items():
         limit = F.col("__limits")[name]

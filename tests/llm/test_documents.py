@@ -157,3 +157,23 @@ def test_patterns_hold_what_is_asked():
     plan = packing.plan_patterns(sizes, demand, 64)
     assert (sum(p * n for p, n in plan) == demand).all() and all(p @ sizes <= 64 for p, _ in plan)
     assert sum(n for _, n in plan) * 64 < 1.1 * (sizes @ demand) + 64
+
+
+def test_a_small_source_leans_on_its_language(spark):
+    r = random.Random(11)
+
+    def texts(n, letters):
+        return [" ".join("".join(r.choice("abcdefgh") for _ in range(letters)) for _ in range(20)) for _ in range(n)]
+
+    def kept(n):
+        """Whether a text of long words stays in a source that holds ``n`` texts of even longer ones."""
+        rows = [(t, "big") for t in texts(3000, 4)] + [(t, "small") for t in texts(n, 14)] + [(texts(1, 9)[0], "small")]
+        documents = spark.createDataFrame([(i, t, "en", s, 7) for i, (t, s) in enumerate(rows)], SCHEMA)
+        limits = {x.source: x.limits["word_length"] for x in quality.thresholds(documents).collect()}
+        verdicts = {x.doc_id: x.quality.kept for x in quality.judge(documents).collect()}
+        return limits["small"].low, limits["small"].high, verdicts[len(rows) - 1]
+
+    low, high, verdict = zip(*[kept(n) for n in (1, 199, 200, 700)])
+    assert list(low) == sorted(low) and list(high) == sorted(high)      # the limits move with the source's size
+    assert abs(high[2] - high[1]) < 0.1 and abs(low[2] - low[1]) < 0.1  # and never jump
+    assert verdict == (False, True, True, False)  # far above the language's words, and far below the source's own
