@@ -29,28 +29,42 @@ TEMPLATE_TEXTS = 5
 TEMPLATE_SHARE = 0.1
 CHANCE_WORDS = 5
 
-_RAW = "script|style|noscript|template|textarea|title|iframe|svg|select"
-_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?:{_RAW})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?:{_RAW})\s*>|\Z)|"""
-                    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
-_RAW_TAG = re.compile(rf"""<({_RAW})\b(?:[^>"']|"[^"]*"|'[^']*')*>""", re.I)
-_DROPPED = {"head", "nav", "footer", "header", "aside", "form", "button", "dialog", "menu", "object", "embed", "audio", "video", "canvas"}
+#: The rest of a tag after its name.  A quote only opens a value behind an equals sign; a page that ends inside the tag ends it.
+_REST = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
+#: Comments, elements that hold no markup, tags and declarations.  Every alternative takes what it has scanned, so a page is read once.
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|iframe)(?=[\s/>]){_REST}(?:>|\Z).*?(?:</(?P=raw)(?=[\s/>])[^>]*+(?:>|\Z)|\Z)|"""
+                    rf"""<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>{_REST})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S | re.I)
+#: Elements nested deeper become part of the one around them, as in browsers.
+MAX_DEPTH = 500
+#: Never text, but they can stand within a sentence.
+_HIDDEN = {"noscript", "template", "svg", "select"}
+_DROPPED = {"head", "nav", "footer", "header", "aside", "form", "button", "dialog", "menu", "object", "embed", "audio", "video", "canvas"} | _HIDDEN
 _VOID = {"area", "base", "br", "col", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr", "embed"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
-           "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "big", "acronym", "strike"}
+           "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "big", "acronym", "strike"} | _HIDDEN
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "table", "tbody", "thead", "tr", "td", "th",
           "figure", "figcaption"} | _INLINE
 _PIECES = {"h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "figcaption"} | _INLINE
 #: Tags that a new one of the same kind ends, though nothing says so.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SIGN = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_BOILERPLATE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|nav|navbar|navigation|menu|"
-    r"breadcrumbs?|pagination|pager|sidebar|side-?bar|widget|footer|masthead|site-?header|page-?header|header|comments?|commentlist|disqus|respond|"
-    r"replies|share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|search|toolbar|complementary|contentinfo|skip-?link)(?:$|[^a-z])")
+
+
+def _names(signs: str) -> re.Pattern:
+    """Finds whole names made of these words, alone or with words that only say where or what kind of box it is:
+    site-footer is a footer, but no-sidebar isn't a sidebar."""
+    layout = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|sticky|fixed|box|bar|block|area|section|container|wrapper|wrap|"
+              r"inner|outer|content|list|links?|buttons?|icons?|items?|form|text|message|panel|slot|unit|post|article|user|reader|\d+)")
+    return re.compile(rf"""(?<![^\s"'])(?:{layout}[-_]+)*+(?:{signs})(?:[-_]+(?:{signs}|{layout}))*+(?![^\s"'])""")
 
 
 #: What holds articles other than the page's own.
-_LISTS = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|commentlist|disqus|respond|replies|related|recommended)(?:$|[^a-z])")
+_OTHERS = r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|commentlist|disqus|respond|replies|related|recommended"
+_LISTS = _names(_OTHERS)
+_BOILERPLATE = _names(
+    _OTHERS + r"|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|"
+    r"side-bar|widget|footer|masthead|siteheader|pageheader|header|share|sharing|social|newsletter|subscribe|subscription|signup|login|search|toolbar|"
+    r"complementary|contentinfo|skip-?link")
 
 
 class _Element:
@@ -68,11 +82,10 @@ def _parse(page: str) -> _Element:
         if token.start() > at:
             stack[-1].parts.append(html.unescape(page[at:token.start()]))
         at = token.end()
-        tag = token[2]
-        if not tag or _RAW_TAG.match(token[0]):
+        if not token["tag"]:
             continue
-        tag = tag.lower()
-        if token[1]:
+        tag, rest = token["tag"].lower(), token["rest"]
+        if token["end"]:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k].tag == tag:
                     del stack[k:]
@@ -87,18 +100,15 @@ def _parse(page: str) -> _Element:
                 if stack[k].tag in ended:
                     del stack[k:]
                     break
-                if stack[k].tag not in _INLINE and tag not in ("tr",):
+                if stack[k].dropped or stack[k].tag not in _INLINE and tag not in ("tr",):
                     break
-        sign = " ".join(m[1] for m in _SIGN.finditer(token[3])).lower() if "=" in token[3] else ""
+        sign = " ".join(m[1] for m in _SIGN.finditer(rest)).lower() if "=" in rest else ""
         child = _Element(tag, tag in _DROPPED or tag not in ("html", "body", "main", "article") and bool(sign and _BOILERPLATE.search(sign))
                          or tag == "article" and "comment" in sign, (tag not in _DROPPED or tag == "form") and not _LISTS.search(sign))
         stack[-1].parts.append(child)
-        if not token[3].endswith("/") or tag not in ("path", "use"):
+        if len(stack) < MAX_DEPTH or child.dropped:
             stack.append(child)
-    if at < len(page):
-        rest = page[at:]
-        cut = re.search(r"<[a-zA-Z/!][^>]*\Z", rest)  # the page ends inside a tag
-        stack[-1].parts.append(html.unescape(rest[:cut.start()] if cut else rest))
+    stack[-1].parts.append(html.unescape(page[at:]))
     return root
 
 

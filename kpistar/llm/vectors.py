@@ -92,6 +92,10 @@ def _linked(vectors: np.ndarray, ids: np.ndarray, seed: int, least: float, found
 def _links_in_leaf(least: float):
     def links(table: pa.Table) -> pa.Table:
         ids, vectors, found = table.column("vec_id").to_numpy(), _matrix(table.column("embedding").combine_chunks()), []
+        known, code = np.unique(ids, return_inverse=True)
+        if len(known) < len(ids):  # repeated rows can't be told apart, so no split would end
+            rows = np.unique(np.column_stack([code, vectors]), axis=0, return_index=True)[1]
+            ids, vectors = ids[rows], vectors[rows]
         _linked(vectors, ids, 1000 + 7919 * table.column("tree")[0].as_py(), least, found)
         a, b = (np.concatenate(x) for x in zip(*found))
         return pa.table({"a": a, "b": b})
@@ -140,7 +144,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, id_colu
     pieces = []
     for length, total in sizes:
         part = usable.where(F.size("embedding") == length)
-        sample = part.select("vec_id", "embedding").sample(min(1.0, 1.1 * sample_rows / total), 1).limit(sample_rows).toArrow()
+        sample = part.select("vec_id", "embedding").sample(min(1.0, 1.1 * sample_rows / total), 1).limit(sample_rows).distinct().toArrow()
         forest = []
         if len(sample):
             ids, known = sample.column(0).to_numpy(), _matrix(sample.column(1).combine_chunks())
@@ -158,7 +162,9 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, id_colu
     for piece in pieces:
         links = links.unionByName(piece)
     component = stored(connected_components(links).withColumnsRenamed({"node": "vec_id", "component": "component_id"}))
-    counts = _exact_counts(usable.select("vec_id", "embedding").join(component, "vec_id"), similarity, block_rows)
+    # Rows that share an id share its component, but only those of one label and length are compared.
+    members = usable.join(component, "vec_id").select("vec_id", "embedding", F.xxhash64("component_id", "label").alias("component_id"))
+    counts = _exact_counts(members, similarity, block_rows)
     own = F.coalesce("component_id", "vec_id")
     return (rows.select("vec_id").join(component, "vec_id", "left").join(counts, "vec_id", "left")
             .select(F.col("vec_id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), own.alias("component_id"),
@@ -193,7 +199,7 @@ def _exact_counts(members: DataFrame, similarity: float, block_rows: int) -> Dat
     there = marked.join(present, "component_id").select(*columns, F.lit(False).alias("asks"), "from", F.col("block").alias("to"))
     total = max(1, marked.count() // block_rows)
     task = F.when(F.col("from") + F.col("to") > 0, F.xxhash64("component_id", "from", "to")).otherwise(F.pmod("component_id", F.lit(total)))
-    asked = (asking.unionByName(there).withColumn("task", task).groupBy("task")
+    asked = (asking.unionByName(there).withColumn("task", task).groupBy("task", F.size("embedding"))
              .applyInArrow(_count_links(similarity), "vec_id long, n long"))
     core = marked.where("core")
     mutual = core.join(core.groupBy("component_id").agg((F.count("*") - 1).alias("n")), "component_id").select("vec_id", "n")

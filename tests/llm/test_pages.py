@@ -1,8 +1,10 @@
 """Page, address, licence and vector operators on small made-up rows."""
 
 import random
+import time
 
 import numpy as np
+import pytest
 
 from kpistar.llm import archives, licenses, page_text, url_rules, vectors
 
@@ -47,6 +49,25 @@ def test_menus_of_a_part_of_a_large_site_go(spark):
     assert found == [f"Text {k} has {'salt' if k < 9 else 'none'}" for k in range(100)]
 
 
+def test_notices_within_articles_go(spark):
+    assert _texts(spark, [f"<article><div>Read this text in our new app today</div><p>Text of page {k}</p></article>" for k in range(8)]) == [f"Text of page {k}" for k in range(8)]
+
+
+@pytest.mark.parametrize("body, text", [
+    ("<article>" + "<font>" * 5000 + "deep</article>", "deep"),
+    ("<article><p title='it's'>It's here</p><p a=\"x>y\">and isn't lost</p></article>", "It's here and isn't lost"),
+    ('<div class="page no-sidebar"><p>one</p></div><div class="social-science">two</div><div class="x site-footer">three</div>', "one two"),
+    ("<p>one <svg><g><text>label</text></g></svg>two<select><option>three</select>, four <noscript><p>five</p></noscript></p>", "one two, four"),
+    ("<p>one</p>" + "<script " * 100_000, "one"),
+    ("<p>one</p>" + "<a b='" * 100_000, "one"),
+    ("<p>one</p><script>if (a</b) '</p>'</script ><p>two", "one two"),
+])
+def test_broken_pages_keep_their_text(body, text):
+    start = time.monotonic()
+    assert page_text.page_text(body)[0] == text
+    assert time.monotonic() - start < 5
+
+
 def test_urls_follow_given_and_mined_rules(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("shop.com/en/", "block"), ("www.shop.com/en/", "allow")], "rule string, verdict string")
     labelled = spark.createDataFrame([(f"http://pills{k % 3}.cheap.org/buy/{k}", "block") for k in range(60)]
@@ -118,3 +139,21 @@ def test_vectors_link_as_all_pairs_do(spark):
     for block in (4000, 6):
         found = vectors.near_duplicate_vectors(table, block_rows=block).select("vec_id", "n_links", "component_id").collect()
         assert sorted(map(tuple, found)) == want
+
+
+def test_vectors_of_several_lengths_and_repeated_rows(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0]), (5, [1.0, 0.0, 0.0, 0.0]), (6, [2.0, 0.0, 0.0, 0.1])]
+    rows += [(7, [0.0, 1.0])] * 1500
+    found = vectors.near_duplicate_vectors(spark.createDataFrame([(*x, 0) for x in rows], "vec_id long, embedding array<double>, label int"))
+    found = [tuple(x) for x in found.select("vec_id", "n_links", "component_id").collect()]
+    assert sorted(found) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 1, 5), (6, 1, 5)] + [(7, 0, 7)] * 1500
+
+
+def test_split_trees_find_nearly_all_links(spark):
+    r = np.random.default_rng(9)
+    rows = np.repeat(r.standard_normal((4000, 16)), 3, axis=0) + r.standard_normal((12_000, 16)) * 0.15
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    wanted = sum(int((unit[k:k + 1000] @ unit.T >= 0.93).sum()) for k in range(0, len(rows), 1000)) - len(rows)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = vectors.near_duplicate_vectors(table).agg({"n_links": "sum"}).first()[0]
+    assert 0.98 * wanted <= found <= wanted
