@@ -177,3 +177,36 @@ def test_a_small_source_leans_on_its_language(spark):
     assert list(low) == sorted(low) and list(high) == sorted(high)      # the limits move with the source's size
     assert abs(high[2] - high[1]) < 0.1 and abs(low[2] - low[1]) < 0.1  # and never jump
     assert verdict == (False, True, True, False)  # far above the language's words, and far below the source's own
+
+
+def _without_repeated_lines(texts):
+    """Every line is compared with all earlier ones."""
+    earlier, out = [], []
+    for text in texts:
+        kept = []
+        for line in (text or "").split("\n"):
+            w = re.findall(r"[^\x20\x09-\x0D]+", line)
+            own = {tuple(w[i:i + 5]) for i in range(len(w) - 4)} or {tuple(w)}
+            if not w or not any(line == other or 10 * len(own & s) >= 8 * len(own | s) for other, s in earlier):
+                kept.append(line)
+            if w:
+                earlier.append((line, own))
+        out.append(text and "\n".join(kept))
+    return out
+
+
+def test_removed_lines_equal_those_of_all_pairs(spark):
+    r = random.Random(8)
+    bases, texts = [_words(r, r.randrange(3, 90)) for _ in range(25)], [None, ""]
+    for _ in range(120):
+        lines = []
+        for base in r.choices(bases, k=r.randrange(1, 6)):
+            line = list(base)
+            for _ in range(r.choice((0, 0, 1, 1, 2, 4))):
+                line[r.randrange(len(line))] = "new%d" % r.randrange(50)
+            lines.append(" ".join(line))
+        texts.append("\n".join(lines))
+    texts.append("\n".join(f"{i} " + " ".join(_words(r, 5)) for i in range(8300)))
+    found = line_dedup.remove_repeated_lines(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [x.text for x in found[:-1]] == _without_repeated_lines(texts[:-1])
+    assert (found[-1].text, found[-1].n_removed) == (texts[-1], 0)
