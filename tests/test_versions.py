@@ -132,3 +132,21 @@ def test_a_stopped_stream_goes_on_without_loss(spark, tmp_path, monkeypatch, wri
     everything = make_star(spark, [line for load in loads for line in load]).fact_revenue
     assert sorted(map(str, got.collect())) == sorted(map(str, revenue_monthly.batch_revenue_monthly(everything).collect()))
     assert "Python" not in revenue_monthly.current_versions(everything)._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("small", [0, 10])
+def test_later_loads_leave_stored_lines_alone(spark, tmp_path, monkeypatch, small):
+    monkeypatch.setattr(revenue_monthly, "SMALL_BATCH", small)
+    source, state, progress = (str(tmp_path / name) for name in ("source", "state", "progress"))
+    loads = [[_line("A", 20250110, 10, T1), _line("B", 20250111, None, T1), _line("C", 20250111, 3, T2)],
+             [_line("A", 20250112, 11, T2), _line("B", 20250211, 5, T2), _line("C", 20250111, 4, T1)]]
+    lines, written = [], []
+    for load in loads:
+        lines += load
+        make_star(spark, load).fact_revenue.coalesce(1).write.mode("append").parquet(source)
+        got = revenue_monthly.run_revenue_monthly(spark, source, state, progress)
+        expected = revenue_monthly.batch_revenue_monthly(make_star(spark, lines).fact_revenue)
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+        written.append(spark.read.parquet(f"{state}/log/lines").count())
+    assert written == [3, 5]   # the late version of C is not current
+    assert not list((tmp_path / "progress").glob("state/*"))   # no lines are held in memory between batches
